@@ -6,6 +6,7 @@ from ticketlake.functions.dates import (
     day_window,
     days_between,
     month_label,
+    ntz_literal,
     parse_date_text,
 )
 from ticketlake.functions.labels import (
@@ -29,6 +30,7 @@ __all__ = [
     "is_mismatch",
     "is_not_closed",
     "month_label",
+    "ntz_literal",
     "parse_date_text",
     "percent_as_text",
     "percent_of_total",

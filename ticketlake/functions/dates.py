@@ -53,6 +53,13 @@ def month_label(ts: str | Column) -> Column:
     return F.date_format(_col(ts).cast("date"), "yyyy-MM")
 
 
+def ntz_literal(value: dt.datetime | None) -> Column:
+    """A ``timestamp_ntz`` literal for a naive wall-clock datetime, free of any time zone."""
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def _as_date(as_of: dt.date | dt.datetime | str) -> dt.date:
     if isinstance(as_of, dt.datetime):
         return as_of.date()

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlake.functions import day_window, parse_date_text
+from ticketlake.functions import day_window, ntz_literal, parse_date_text
 from ticketlake.operators.dedup import distinct_positions, first_arrival
 from ticketlake.operators.upsert import chosen_agency_names, upsert_agencies, upsert_by_key
 from ticketlake.plans.lookups import high_water_marks
@@ -41,7 +41,7 @@ def in_window(created_text: Column, window: tuple[dt.datetime, dt.datetime]) ->
     """Parsed created time within the inclusive window; unparseable text never qualifies."""
     lo, hi = window
     created = parse_date_text(created_text)
-    return created.isNotNull() & (created >= F.lit(lo)) & (created <= F.lit(hi))
+    return created.isNotNull() & (created >= ntz_literal(lo)) & (created <= ntz_literal(hi))
 
 
 def first_load_window(as_of: dt.date) -> tuple[dt.datetime, dt.datetime]:
@@ -54,8 +54,11 @@ def mark_filter(marks: DataFrame, window: tuple[dt.datetime, dt.datetime]) -> Co
 
     ``marks`` is a one-row (max_created, max_resolution) DataFrame; each mark is a scalar subquery.
     """
-    mc = marks.select("max_created").scalar()
-    mr = marks.select("max_resolution").scalar()
+    return mark_condition(marks.select("max_created").scalar(), marks.select("max_resolution").scalar(), window)
+
+
+def mark_condition(mc: Column, mr: Column, window: tuple[dt.datetime, dt.datetime]) -> Column:
+    """The mark filter for given mark values (literals or scalar subqueries)."""
     created = parse_date_text("created_date")
     resolved = parse_date_text("resolution_action_updated_date")
     by_marks = (mr.isNotNull() & (resolved >= mr)) | (mc.isNotNull() & (created >= mc))
@@ -63,9 +66,13 @@ def mark_filter(marks: DataFrame, window: tuple[dt.datetime, dt.datetime]) -> Co
     return F.coalesce(by_marks, F.lit(False)) | (no_marks & in_window(F.col("created_date"), window))
 
 
-def stage(rows: DataFrame, marks: DataFrame, window: tuple[dt.datetime, dt.datetime]) -> DataFrame:
-    """Staging rows: conformed rows passing the marks, first arrival per key, page and pos kept."""
-    kept = rows.where(mark_filter(marks, window)).select("page", "pos", *SOURCE_COLUMNS)
+def stage(rows: DataFrame, marks: DataFrame | Column, window: tuple[dt.datetime, dt.datetime]) -> DataFrame:
+    """Staging rows: conformed rows passing the marks, first arrival per key, page and pos kept.
+
+    ``marks`` is a one-row marks DataFrame or an already built filter condition.
+    """
+    cond = marks if isinstance(marks, Column) else mark_filter(marks, window)
+    kept = rows.where(cond).select("page", "pos", *SOURCE_COLUMNS)
     return first_arrival(kept)
 
 
