@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 # Ship this module's code with each task, so executors need not have the package installed.
@@ -69,7 +70,7 @@ def chi2_upper_tail(stat: float | None, dof: float | None) -> float | None:
     return _upper_fraction(a, x)
 
 
-@pandas_udf("double")
+@pandas_udf(T.DoubleType())
 def _chi2_sf(stat: pd.Series, dof: pd.Series) -> pd.Series:
     return pd.Series(
         [chi2_upper_tail(None if pd.isna(s) else float(s), None if pd.isna(d) else float(d)) for s, d in zip(stat, dof)],
