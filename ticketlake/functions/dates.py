@@ -31,21 +31,15 @@ def parse_date_text(c: str | Column) -> Column:
     return F.when(c.rlike(DATE_TEXT_PATTERN), c.try_cast("timestamp_ntz"))
 
 
-def _micros_of_day(ts: Column) -> Column:
-    whole = (F.hour(ts) * 3600 + F.minute(ts) * 60).cast("long") * F.lit(1_000_000)
-    return whole + (F.date_part(F.lit("SECOND"), ts) * F.lit(1_000_000)).cast("long")
-
-
 def days_between(start: str | Column, end: str | Column) -> Column:
     """Wall-clock days from ``start`` to ``end`` with the fraction kept (seconds / 86400).
 
-    Built from calendar days and time of day so that no session time zone (and none of its
-    daylight-saving gaps) enters the difference of two wall-clock timestamps.
+    Subtracting two ``timestamp_ntz`` values gives an interval with no time zone (and so none of
+    its daylight-saving gaps) involved; it is read back as seconds with microsecond precision.
     """
-    s, e = _col(start), _col(end)
-    day_micros = F.datediff(e.cast("date"), s.cast("date")).cast("long") * F.lit(86_400_000_000)
-    micros = day_micros + (_micros_of_day(e) - _micros_of_day(s))
-    return micros / F.lit(86_400_000_000.0)
+    interval = _col(end) - _col(start)
+    seconds = interval.cast("interval second").cast("decimal(20,6)").cast("double")
+    return seconds / F.lit(86_400.0)
 
 
 def month_label(ts: str | Column) -> Column:

@@ -64,20 +64,47 @@ def _buckets(rows: DataFrame) -> DataFrame:
     )
 
 
+# Largest group whose values ``F.percentile`` may hold in one task's hash map.
+IN_MEMORY_GROUP_LIMIT = 2_000_000
+
+
 def exact_percentiles(
     df: DataFrame,
     value_col: str,
     probs: Sequence[float],
     group_cols: Sequence[str] = (),
     accuracy: int = DEFAULT_ACCURACY,
+    in_memory_limit: int = IN_MEMORY_GROUP_LIMIT,
 ) -> DataFrame:
     """Exact percentiles of ``value_col`` per group, interpolated at 0-based rank ``p * (n - 1)``.
 
     Returns one row per non-empty group and wanted percentile: the group columns (NULL is a group
     value), ``p``, ``n`` (count of non-NULL values) and ``value``.
+
+    One small job first measures the largest group. When every group has at most
+    ``in_memory_limit`` values, Spark's exact ``percentile`` aggregate does the work in one pass;
+    larger groups take the bracketing path, whose memory does not grow with the group.
     """
     groups = list(group_cols)
     probs = [float(p) for p in probs]
+    values = df.select(*[F.col(g) for g in groups], F.col(value_col).cast("double").alias("_v")).where(
+        F.col("_v").isNotNull()
+    )
+    largest = values.groupBy(*groups).count().agg(F.max("count")).first()[0] or 0
+    if largest <= in_memory_limit:
+        exact = values.groupBy(*groups).agg(
+            F.count(F.lit(1)).alias("n"),
+            F.percentile("_v", F.array(*[F.lit(p) for p in probs])).alias("_q"),
+        )
+        pairs = F.arrays_zip(F.array(*[F.lit(p) for p in probs]).alias("p"), F.col("_q").alias("value"))
+        return exact.select(*groups, "n", F.inline(pairs)).select(*groups, "p", "n", "value")
+    return _bracketed_percentiles(values.withColumnRenamed("_v", value_col), value_col, probs, groups, accuracy)
+
+
+def _bracketed_percentiles(
+    df: DataFrame, value_col: str, probs: list[float], groups: list[str], accuracy: int
+) -> DataFrame:
+    """The bracketing path of ``exact_percentiles`` for groups too large for one hash map."""
     margin = 3.0 / accuracy
     bounds = [max(0.0, p - margin) for p in probs] + [min(1.0, p + margin) for p in probs]
     gk = F.struct(*[F.col(g) for g in groups]) if groups else F.struct(F.lit(0).alias("_all"))
@@ -123,6 +150,5 @@ def exact_percentiles(
 
 def percentile_cutoff(df: DataFrame, value_col: str, p: float, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
     """One row (n, cutoff): the count of non-NULL values and their exact percentile ``p`` (NULL when none)."""
-    values = df.select(F.col(value_col).cast("double").alias("v")).where(F.col("v").isNotNull())
-    cutoff = exact_percentiles(values, "v", [p], accuracy=accuracy).select(F.max("value"))
-    return values.agg(F.count(F.lit(1)).alias("n")).select("n", cutoff.scalar().alias("cutoff"))
+    exact = exact_percentiles(df, value_col, [p], accuracy=accuracy)
+    return exact.agg(F.coalesce(F.max("n"), F.lit(0)).alias("n"), F.max("value").alias("cutoff"))
