@@ -71,6 +71,8 @@ class SnapshotStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Appending nothing creates the log folder if it is missing and leaves an existing log as is.
+        spark.createDataFrame([], COMMIT_SCHEMA).write.mode("append").json(self._log_path)
 
     @property
     def _log_path(self) -> str:
