@@ -121,9 +121,9 @@ def test_interrupted_load_publishes_nothing(spark, two_runs):
     for step in ("staging", "fact", "totals", "commit"):
         with pytest.raises(LoadInterrupted):
             run_load(store, _feed(spark, RUN_2, 2), window, stop_before=step)
-        assert store.current().version == first.version
+        assert store.current(refresh=True).version == first.version
     run_load(store, _feed(spark, RUN_2, 2), window)
-    assert store.current().version == first.version + 1 and store.read("fact").count() == 10
+    assert store.current(refresh=True).version == first.version + 1 and store.read("fact").count() == 10
 
 
 def test_date_parsing_rules(spark):

@@ -49,3 +49,12 @@ def test_global_cutoff(spark, limit):
     assert cut["n"] == len(values)
     empty = percentile_cutoff(df.where("false"), "v", 0.9999).first()
     assert empty["n"] == 0 and empty["cutoff"] is None
+
+
+def test_consecutive_index_matches_sorted_order(spark):
+    from ticketlake.operators.numbering import consecutive_index
+
+    keys = random.Random(3).sample(range(1_000_000), 2000)
+    df = spark.createDataFrame([(k,) for k in keys], "k long")
+    got = {r["k"]: r["row_index"] for r in consecutive_index(df, "k", ranges=7).collect()}
+    assert got == {k: i for i, k in enumerate(sorted(keys))}

@@ -50,24 +50,24 @@ def _by_name(per_code: DataFrame, agencies: DataFrame, labels: list[str]) -> Dat
 
 
 def status_date_audit(fact: DataFrame, agencies: DataFrame, date_col: str, label: str, label_fn) -> DataFrame:
-    """Per agency name: requests whose status disagrees with the presence of ``date_col``."""
-    facts = fact.select(
-        "agency",
-        (F.col("status") == "Closed").alias("closed"),
-        F.col("status").isNull().alias("no_status"),
-        F.col(date_col).isNull().alias("no_date"),
-    )
-    per_code = _with_code_totals(
-        facts.groupBy("agency", "closed", "no_status", "no_date").agg(F.count(F.lit(1)).alias("n"))
+    """Per agency name: requests whose status disagrees with the presence of ``date_col``.
+
+    One aggregation per agency code counts both kinds of disagreement and the code's total, so the
+    fact table's partial counts shuffle once; the two kinds then become labelled rows.
+    """
+    status, date = F.col("status"), F.col(date_col)
+    closed = status == F.lit("Closed")
+    per_code = fact.groupBy("agency").agg(
+        F.count(F.lit(1)).alias("all_rows"),
+        F.count_if(closed & date.isNull()).alias("closed_without"),
+        F.count_if(status.isNotNull() & ~closed & date.isNotNull()).alias("open_with"),
     )
-    qualifying = per_code.where(~F.col("no_status") & (F.col("closed") == F.col("no_date")))
-    labelled = qualifying.select(
-        "agency",
-        F.when(F.col("closed"), F.lit("Closed")).otherwise(F.lit("Not Closed")).alias("status_closed"),
-        label_fn(F.when(~F.col("no_date"), F.lit("x"))).alias(label),
-        "n",
-        "total",
+    kinds = F.array(
+        F.struct(F.lit("Closed").alias("status_closed"), label_fn(F.lit(None)).alias(label), F.col("closed_without").alias("n")),
+        F.struct(F.lit("Not Closed").alias("status_closed"), label_fn(F.lit("x")).alias(label), F.col("open_with").alias("n")),
     )
+    total = F.when(F.col("agency").isNotNull(), F.col("all_rows").cast("double")).alias("total")
+    labelled = per_code.select("agency", total, F.inline(kinds)).where(F.col("n") > 0)
     return _by_name(labelled, agencies, ["status_closed", label])
 
 

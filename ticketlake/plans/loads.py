@@ -161,7 +161,7 @@ def load_restart_job(spark: SparkSession, root: str, run_no: int = DEFAULT_RUN,
         run_load(store, _run_feed(spark, root, run_no), window, stop_before=stop_before)
     except LoadInterrupted:
         pass
-    if store.current().version != prior.version:
+    if store.current(refresh=True).version != prior.version:
         raise RuntimeError("an interrupted load became visible")
     run_load(store, _run_feed(spark, root, run_no), window)
     return store.read("fact")

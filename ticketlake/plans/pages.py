@@ -5,9 +5,10 @@ from __future__ import annotations
 import os
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticketlake.operators.numbering import consecutive_index
 from ticketlake.sources.csv_pages import csv_page_ingest, page_validation, paged_read_until_stop, quarantine
 from ticketlake.sources.remote import PagedRequestSource
 from ticketlake.sources.tables import read_pages
@@ -36,8 +37,7 @@ def export_page_files(pages: DataFrame, folder: str) -> DataFrame:
     bytes) per written page. Rewriting a page writes the same file again, so retried tasks are safe.
     """
     ok = pages.where(F.col("http_status") == 200)
-    # Numbering needs one ordered pass over the page ids only (one small row per page).
-    numbered = ok.select("page_id").withColumn("page_number", F.row_number().over(Window.orderBy("page_id")) - 1)
+    numbered = consecutive_index(ok.select("page_id"), "page_id", "page_number")
     target = folder.removeprefix("file:")
 
     def write(batches):

@@ -73,6 +73,7 @@ class SnapshotStore:
         self.root = root.rstrip("/")
         # Appending nothing creates the log folder if it is missing and leaves an existing log as is.
         spark.createDataFrame([], COMMIT_SCHEMA).write.mode("append").json(self._log_path)
+        self._current: Snapshot | None = None
 
     @property
     def _log_path(self) -> str:
@@ -85,8 +86,18 @@ class SnapshotStore:
         except AnalysisException:
             return None
 
-    def current(self) -> Snapshot | None:
-        """The highest committed version, or None for an empty store."""
+    def current(self, refresh: bool = False) -> Snapshot | None:
+        """The highest committed version, or None for an empty store.
+
+        The answer is remembered after the first read and after each commit through this object
+        (one writer per store); ``refresh`` reads the log again.
+        """
+        if self._current is not None and not refresh:
+            return self._current
+        self._current = self._read_current()
+        return self._current
+
+    def _read_current(self) -> Snapshot | None:
         log = self.log()
         if log is None:
             return None
@@ -126,10 +137,11 @@ class SnapshotStore:
             dt.datetime.now(),
         )
         self.spark.createDataFrame([record], COMMIT_SCHEMA).coalesce(1).write.mode("append").json(self._log_path)
-        return Snapshot(attempt.version, dict(tables), dict(record[3]))
+        self._current = Snapshot(attempt.version, dict(tables), dict(record[3]))
+        return self._current
 
     def adopt(self, tables: dict[str, str], counts: dict[str, int] | None = None) -> Snapshot:
         """Commit existing Parquet tables (by path, without copying) as the first version."""
-        if self.current() is not None:
+        if self.current(refresh=True) is not None:
             raise RuntimeError(f"store {self.root} already has a committed version")
         return self.commit(self.begin(), tables, counts)
