@@ -6,18 +6,25 @@ first arrival per key and write that staging table once, so the source is never
 staging into the fact table by key; upsert the agency dimension; rebuild the per-agency totals from
 the written fact table; then commit all of them with one record. A failure at any step leaves the
 previous version current, and a rerun starts a new attempt from the beginning.
+
+The fact table is a list of parts. A load scans only the key column of the parts to find those
+holding a staged key, rewrites just those parts without the replaced rows, adds the staged rows,
+and carries every other part into the new version by reference. Loads whose updates touch recent
+requests therefore rewrite recent parts only, not the whole table.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlake.functions import calendar_month_window, ntz_literal
-from ticketlake.operators.upsert import upsert_agencies, upsert_by_key
+from ticketlake.operators.dimension import checked_broadcast
+from ticketlake.operators.upsert import BROADCAST_BATCH_KEYS, upsert_agencies, upsert_by_key
 from ticketlake.plans import audits, demand, durations
 from ticketlake.plans.audits import agency_totals
 from ticketlake.plans.feed import DEFAULT_RUN, fetch_day, first_load_window, mark_condition, stage
@@ -77,22 +84,41 @@ def run_load(
     staging_path = store.write(attempt, "staging", stage(rows, cond, window))
     staged = spark.read.parquet(staging_path)
 
+    # Only fact parts holding a staged key are rewritten; the others carry over by reference.
     _checkpoint("fact", stop_before)
-    fact_path = store.write(attempt, "fact", upsert_by_key(fact, staged.select(*FACT_COLUMNS)))
+    parts = snap.tables["fact"] if snap else []
+    touched = parts_holding_keys(spark, parts, staged.select("unique_key"))
+    rewritten = spark.read.parquet(*touched) if touched else spark.createDataFrame([], FACT_SCHEMA)
+    new_part = store.write(attempt, "fact", upsert_by_key(rewritten, staged.select(*FACT_COLUMNS)))
+    fact_parts = [p for p in parts if p not in touched] + [new_part]
 
     _checkpoint("agencies", stop_before)
     agencies_path = store.write(attempt, "agencies", upsert_agencies(agencies, staged))
 
     _checkpoint("totals", stop_before)
-    new_fact, new_agencies = spark.read.parquet(fact_path), spark.read.parquet(agencies_path)
+    new_fact, new_agencies = spark.read.parquet(*fact_parts), spark.read.parquet(agencies_path)
     totals_path = store.write(attempt, "totals", agency_totals(new_fact, new_agencies))
 
     _checkpoint("commit", stop_before)
-    counts = {"fetched": int(fetched.get["fetched"])}
-    tables = {"fact": fact_path, "agencies": agencies_path, "totals": totals_path, "staging": staging_path}
+    counts = {"fetched": int(fetched.get["fetched"]), "fact_parts_rewritten": len(touched)}
+    tables = {"fact": fact_parts, "agencies": agencies_path, "totals": totals_path, "staging": staging_path}
     return store.commit(attempt, tables, counts)
 
 
+def parts_holding_keys(spark: SparkSession, parts: list[str], keys: DataFrame) -> list[str]:
+    """The fact parts that hold at least one of ``keys`` (a ``unique_key`` column).
+
+    Only the key column of each part is scanned; the answer is one small row per touched part.
+    """
+    if not parts:
+        return []
+    wanted = checked_broadcast(keys.where(F.col("unique_key").isNotNull()).distinct(), BROADCAST_BATCH_KEYS)
+    indexed = [spark.read.parquet(p).select("unique_key", F.lit(i).alias("_part")) for i, p in enumerate(parts)]
+    all_keys = reduce(DataFrame.unionByName, indexed)
+    hits = all_keys.join(wanted, "unique_key", "left_semi").select("_part").distinct().collect()
+    return [parts[r["_part"]] for r in sorted(hits)]
+
+
 def adopt_dataset(spark: SparkSession, store: SnapshotStore, root: str) -> Snapshot:
     """Make a dataset folder's request_store and agency_dim the store's first version, without copying."""
     fact_path = f"{root.rstrip('/')}/request_store.parquet"
@@ -181,7 +207,7 @@ def write_reports(store: SnapshotStore, snap: Snapshot) -> dict[str, str]:
     """Compute the five reports on one committed version and write them beside it."""
     spark = store.spark
     fact, dim = store.read("fact", snap), store.read("agencies", snap)
-    folder = snap.tables["fact"].rsplit("/", 1)[0] + "/reports"
+    folder = snap.folder() + "/reports"
     paths = {}
     for name, report in REPORTS.items():
         path = f"{folder}/{name}"

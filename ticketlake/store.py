@@ -28,7 +28,7 @@ COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("version", T.LongType()),
         T.StructField("attempt", T.StringType()),
-        T.StructField("tables", T.MapType(T.StringType(), T.StringType())),
+        T.StructField("tables", T.MapType(T.StringType(), T.ArrayType(T.StringType()))),
         T.StructField("counts", T.MapType(T.StringType(), T.LongType())),
         T.StructField("committed_at", T.TimestampNTZType()),
     ]
@@ -37,12 +37,20 @@ COMMIT_SCHEMA = T.StructType(
 
 @dataclass(frozen=True)
 class Snapshot:
-    """One committed version: table name -> Parquet path, plus the counts recorded with it."""
+    """One committed version: table name -> its Parquet parts, plus the counts recorded with it.
+
+    A table may consist of several parts (folders or files written by different loads); its rows
+    are the union of its parts.
+    """
 
     version: int
-    tables: dict[str, str]
+    tables: dict[str, list[str]]
     counts: dict[str, int] = field(default_factory=dict)
 
+    def folder(self) -> str:
+        """The attempt folder this version's own tables were written to."""
+        return self.tables["totals"][0].rsplit("/", 1)[0]
+
 
 @dataclass(frozen=True)
 class Attempt:
@@ -105,14 +113,15 @@ class SnapshotStore:
         if not rows:
             return None
         r = rows[0]
-        return Snapshot(int(r["version"]), dict(r["tables"] or {}), dict(r["counts"] or {}))
+        tables = {k: list(v) for k, v in (r["tables"] or {}).items()}
+        return Snapshot(int(r["version"]), tables, dict(r["counts"] or {}))
 
     def read(self, table: str, snapshot: Snapshot | None = None) -> DataFrame:
         """A table of ``snapshot`` (default: the current version)."""
         snap = snapshot or self.current()
         if snap is None or table not in snap.tables:
             raise KeyError(f"no committed table {table!r} in {self.root}")
-        return self.spark.read.parquet(snap.tables[table])
+        return self.spark.read.parquet(*snap.tables[table])
 
     def begin(self) -> Attempt:
         """Start an attempt at the next version in a folder no other attempt uses."""
@@ -127,20 +136,23 @@ class SnapshotStore:
         df.write.mode("errorifexists").parquet(path)
         return path
 
-    def commit(self, attempt: Attempt, tables: dict[str, str], counts: dict[str, int] | None = None) -> Snapshot:
-        """Publish the attempt's tables as its version with one record in the commit log."""
+    def commit(
+        self, attempt: Attempt, tables: dict[str, str | list[str]], counts: dict[str, int] | None = None
+    ) -> Snapshot:
+        """Publish the attempt's tables (a path or a list of parts each) as its version with one log record."""
+        parts = {k: ([v] if isinstance(v, str) else list(v)) for k, v in tables.items()}
         record = (
             attempt.version,
             attempt.attempt,
-            dict(tables),
+            parts,
             {k: int(v) for k, v in (counts or {}).items()},
             dt.datetime.now(),
         )
         self.spark.createDataFrame([record], COMMIT_SCHEMA).coalesce(1).write.mode("append").json(self._log_path)
-        self._current = Snapshot(attempt.version, dict(tables), dict(record[3]))
+        self._current = Snapshot(attempt.version, parts, dict(record[3]))
         return self._current
 
-    def adopt(self, tables: dict[str, str], counts: dict[str, int] | None = None) -> Snapshot:
+    def adopt(self, tables: dict[str, str | list[str]], counts: dict[str, int] | None = None) -> Snapshot:
         """Commit existing Parquet tables (by path, without copying) as the first version."""
         if self.current(refresh=True) is not None:
             raise RuntimeError(f"store {self.root} already has a committed version")
