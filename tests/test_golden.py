@@ -189,3 +189,25 @@ def test_trim_edge_cases(spark):
     none = spark.createDataFrame([], schema)
     assert durations.time_to_close(none, dim).count() == 0
     assert durations.days_to_close_cutoff(none, dim).first()["dropped"] == 0
+
+
+# Made-up third run for the test: one new key and one update of a key from the second run.
+RUN_3 = """page,pos,unique_key,created_date,closed_date,agency,agency_name,status,resolution_action_updated_date,borough
+0,0,10,2025-03-10T00:00:00.000,,CCC,Gamma,Open,,BRONX
+0,1,9,2025-03-01T00:00:00.000,2025-03-06T00:00:00.000,CCC,Gamma,Closed,2025-03-06T00:00:00.000,BROOKLYN
+"""
+
+
+def test_loads_rewrite_only_parts_holding_staged_keys(spark, two_runs):
+    store, first, window = two_runs
+    second = run_load(store, _feed(spark, RUN_2, 2), window)
+    assert second.counts["fact_parts_rewritten"] == 1 and len(second.tables["fact"]) == 1
+    new_keys_only = run_load(store, _feed(spark, "page,pos,unique_key,created_date,agency,status\n0,0,11,2025-03-09T00:00:00.000,CCC,Open\n", 3), window)
+    assert new_keys_only.counts["fact_parts_rewritten"] == 0
+    assert new_keys_only.tables["fact"][0] == second.tables["fact"][0] and len(new_keys_only.tables["fact"]) == 2
+    third = run_load(store, _feed(spark, RUN_3, 4), window)
+    assert third.counts["fact_parts_rewritten"] == 1
+    rows = {r["unique_key"]: r for r in store.read("fact").collect()}
+    assert len(rows) == 12 and rows["9"]["status"] == "Closed" and rows["11"]["status"] == "Open"
+    totals = {r["agency"]: r["total_count_by_agency"] for r in store.read("totals").collect()}
+    assert sum(totals.values()) == 12
