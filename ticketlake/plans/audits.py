@@ -32,13 +32,13 @@ def agency_totals(fact: DataFrame, agencies: DataFrame) -> DataFrame:
     return with_agency_name(counts, agencies).select("agency", "agency_name", "total_count_by_agency")
 
 
-def _with_code_totals(per_code: DataFrame) -> DataFrame:
+def with_code_totals(per_code: DataFrame) -> DataFrame:
     """Add each code's total over all its groups; a NULL code never gets a total."""
     total = F.sum("n").over(Window.partitionBy("agency")).cast("double")
     return per_code.withColumn("total", F.when(F.col("agency").isNotNull(), total))
 
 
-def _by_name(per_code: DataFrame, agencies: DataFrame, labels: list[str]) -> DataFrame:
+def regroup_by_agency_name(per_code: DataFrame, agencies: DataFrame, labels: list[str]) -> DataFrame:
     """Regroup per-code counts by agency name; codes sharing a name count together, largest total."""
     named = with_agency_name(per_code, agencies)
     out = named.groupBy("agency_name", *labels).agg(
@@ -68,7 +68,7 @@ def status_date_audit(fact: DataFrame, agencies: DataFrame, date_col: str, label
     )
     total = F.when(F.col("agency").isNotNull(), F.col("all_rows").cast("double")).alias("total")
     labelled = per_code.select("agency", total, F.inline(kinds)).where(F.col("n") > 0)
-    return _by_name(labelled, agencies, ["status_closed", label])
+    return regroup_by_agency_name(labelled, agencies, ["status_closed", label])
 
 
 def resolution_audit(fact: DataFrame, agencies: DataFrame) -> DataFrame:
@@ -83,8 +83,8 @@ def closed_date_audit(fact: DataFrame, agencies: DataFrame) -> DataFrame:
 
 def backlog_by_status(fact: DataFrame, agencies: DataFrame) -> DataFrame:
     """Per agency name and status (as stored): count and share of requests that are not closed."""
-    per_code = _with_code_totals(fact.groupBy("agency", "status").agg(F.count(F.lit(1)).alias("n")))
-    return _by_name(per_code.where(is_not_closed("status")), agencies, ["status"])
+    per_code = with_code_totals(fact.groupBy("agency", "status").agg(F.count(F.lit(1)).alias("n")))
+    return regroup_by_agency_name(per_code.where(is_not_closed("status")), agencies, ["status"])
 
 
 def backlog_by_status_text(fact: DataFrame, agencies: DataFrame) -> DataFrame:
