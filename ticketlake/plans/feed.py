@@ -144,15 +144,20 @@ def load_counts(
     """One row of counts for a run: fetched, kept by the marks, staged, inserted and replaced."""
     kept = rows.where(mark_filter(marks, window)).select("page", "pos").distinct()
     staged = stage(rows, marks, window).select("unique_key")
-    stored_keys = store.select("unique_key").where(F.col("unique_key").isNotNull())
-    replaced = staged.join(stored_keys.distinct(), "unique_key", "left_semi")
+    stored_keys = store.select(F.col("unique_key").alias("_stored")).where(F.col("_stored").isNotNull()).distinct()
+    flagged = staged.join(stored_keys, staged["unique_key"] == stored_keys["_stored"], "left")
+    staged_counts = flagged.agg(
+        F.struct(
+            F.count(F.lit(1)).alias("staged"), F.count_if(F.col("_stored").isNotNull()).alias("replaced")
+        ).alias("s")
+    ).scalar()
     return feed_run.agg(F.count(F.lit(1)).alias("fetched")).select(
         F.lit(run_no).cast("int").alias("run_no"),
         "fetched",
         kept.agg(F.count(F.lit(1))).scalar().alias("kept"),
-        staged.agg(F.count(F.lit(1))).scalar().alias("staged"),
-        (staged.agg(F.count(F.lit(1))).scalar() - replaced.agg(F.count(F.lit(1))).scalar()).alias("inserted"),
-        replaced.agg(F.count(F.lit(1))).scalar().alias("replaced"),
+        staged_counts["staged"].alias("staged"),
+        (staged_counts["staged"] - staged_counts["replaced"]).alias("inserted"),
+        staged_counts["replaced"].alias("replaced"),
     )
 
 
