@@ -35,11 +35,11 @@ def days_between(start: str | Column, end: str | Column) -> Column:
     """Wall-clock days from ``start`` to ``end`` with the fraction kept (seconds / 86400).
 
     Subtracting two ``timestamp_ntz`` values gives an interval with no time zone (and so none of
-    its daylight-saving gaps) involved; it is read back as seconds with microsecond precision.
+    its daylight-saving gaps) involved; it is read back as whole microseconds, then divided.
     """
     interval = _col(end) - _col(start)
-    seconds = interval.cast("interval second").cast("decimal(20,6)").cast("double")
-    return seconds / F.lit(86_400.0)
+    micros = (interval.cast("interval second").cast("decimal(20,6)") * F.lit(1_000_000)).cast("long")
+    return micros / F.lit(86_400_000_000.0)
 
 
 def month_label(ts: str | Column) -> Column:
