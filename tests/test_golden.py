@@ -211,3 +211,15 @@ def test_loads_rewrite_only_parts_holding_staged_keys(spark, two_runs):
     assert len(rows) == 12 and rows["9"]["status"] == "Closed" and rows["11"]["status"] == "Open"
     totals = {r["agency"]: r["total_count_by_agency"] for r in store.read("totals").collect()}
     assert sum(totals.values()) == 12
+
+
+def test_compaction_keeps_rows_and_merges_parts(spark, two_runs):
+    store, first, window = two_runs
+    run_load(store, _feed(spark, "page,pos,unique_key,created_date,agency,status\n0,0,21,2025-03-09T00:00:00.000,CCC,Open\n", 2), window)
+    run_load(store, _feed(spark, "page,pos,unique_key,created_date,agency,status\n0,0,22,2025-03-10T00:00:00.000,CCC,Open\n", 3), window)
+    before = sorted(map(str, store.read("fact").collect()))
+    assert len(store.current().tables["fact"]) == 3
+    snap = store.compact("fact", max_parts=1)
+    assert len(snap.tables["fact"]) == 1 and snap.counts["compacted_parts"] == 3
+    assert sorted(map(str, store.read("fact").collect())) == before
+    assert store.compact("fact", max_parts=1) is None
