@@ -11,10 +11,19 @@ always exact; with adaptive execution the extra pass runs over nothing when no g
 
 from __future__ import annotations
 
+import math
+import sys
 from collections.abc import Sequence
 
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.functions import pandas_udf
+
+# Ship this module's code with each task, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Rank accuracy of the bracketing sketch: its rank error is at most n / accuracy.
 DEFAULT_ACCURACY = 100_000
@@ -22,10 +31,34 @@ DEFAULT_ACCURACY = 100_000
 _KEYS = ["_gk", "pi"]
 
 
+def _fma(x: float, y: float, z: float) -> float:
+    fused = getattr(math, "fma", None)
+    return fused(x, y, z) if fused is not None else x * y + z
+
+
+def _interpolate_rows(lo: pd.Series, hi: pd.Series, frac: pd.Series) -> pd.Series:
+    """``lo * (1 - frac) + hi * frac`` with the second product and the sum rounded once (fused)."""
+    out = []
+    for a, b, d in zip(lo, hi, frac):
+        if pd.isna(a) or pd.isna(b) or pd.isna(d):
+            out.append(None)
+        elif d == 0.0 or a == b:
+            out.append(float(a))
+        else:
+            out.append(_fma(1.0 - d, a, b * d))
+    return pd.Series(out, dtype="float64")
+
+
+_interpolate = pandas_udf(_interpolate_rows, T.DoubleType())
+
+
 def _lerp(lo: Column, hi: Column, frac: Column) -> Column:
-    """Linear interpolation written as NumPy does it, from whichever end is nearer."""
-    diff = hi - lo
-    return F.when(frac >= 0.5, hi - diff * (F.lit(1.0) - frac)).otherwise(lo + diff * frac)
+    """Linear interpolation between neighbouring order statistics at fraction ``frac``.
+
+    It runs on the final rows only (one per group and percentile), in a vectorised function,
+    because Spark SQL has no fused multiply-add.
+    """
+    return _interpolate(lo, hi, frac)
 
 
 def _pick(buckets: DataFrame, plan: DataFrame) -> DataFrame:
@@ -64,7 +97,7 @@ def _buckets(rows: DataFrame) -> DataFrame:
     )
 
 
-# Largest group whose values ``F.percentile`` may hold in one task's hash map.
+# Largest group whose values may be sorted inside one task.
 IN_MEMORY_GROUP_LIMIT = 2_000_000
 
 
@@ -82,8 +115,9 @@ def exact_percentiles(
     value), ``p``, ``n`` (count of non-NULL values) and ``value``.
 
     One small job first measures the largest group. When every group has at most
-    ``in_memory_limit`` values, Spark's exact ``percentile`` aggregate does the work in one pass;
-    larger groups take the bracketing path, whose memory does not grow with the group.
+    ``in_memory_limit`` values, each group's values are sorted in one task and the two neighbouring
+    ranks read directly; larger groups take the bracketing path, whose memory does not grow with
+    the group. Both paths interpolate as ``lo + (hi - lo) * frac``.
     """
     groups = list(group_cols)
     probs = [float(p) for p in probs]
@@ -92,12 +126,16 @@ def exact_percentiles(
     )
     largest = values.groupBy(*groups).count().agg(F.max("count")).first()[0] or 0
     if largest <= in_memory_limit:
-        exact = values.groupBy(*groups).agg(
-            F.count(F.lit(1)).alias("n"),
-            F.percentile("_v", F.array(*[F.lit(p) for p in probs])).alias("_q"),
-        )
-        pairs = F.arrays_zip(F.array(*[F.lit(p) for p in probs]).alias("p"), F.col("_q").alias("value"))
-        return exact.select(*groups, "n", F.inline(pairs)).select(*groups, "p", "n", "value")
+        # Every group fits one task: sort its values and read the two neighbouring ranks.
+        sorted_values = values.groupBy(*groups).agg(F.sort_array(F.collect_list("_v")).alias("_s"))
+        n = F.size("_s").cast("long")
+        entries = F.array(*[F.struct(F.lit(p).alias("p")) for p in probs])
+        exploded = sorted_values.where(F.size("_s") > 0).select(*groups, "_s", n.alias("n"), F.inline(entries))
+        rank = F.col("p") * (F.col("n") - 1)
+        r0 = F.floor(rank).cast("long")
+        r1 = F.least(r0 + 1, F.col("n") - 1)
+        value = _lerp(F.element_at("_s", (r0 + 1).cast("int")), F.element_at("_s", (r1 + 1).cast("int")), rank - r0)
+        return exploded.select(*groups, "p", "n", value.alias("value"))
     return _bracketed_percentiles(values.withColumnRenamed("_v", value_col), value_col, probs, groups, accuracy)
 
 
