@@ -32,7 +32,7 @@ def _land(spark, df, folder: str, names: list[str], pieces: list):
 
 
 def _run_fact(spark, scratch, base, files_per_batch):
-    sink = FactStreamSink(spark, f"{scratch}/sink", base)
+    sink = FactStreamSink(spark, f"{scratch}/sink", base, compact_every=3)
     sink.initialise()
     run_to_end(feed_stream(spark, f"{scratch}/in", "*.parquet", files_per_batch), sink, f"{scratch}/ckpt")
     return sink
@@ -57,6 +57,8 @@ def test_fact_stream_is_split_independent_and_restartable(spark, data_dir, scrat
     _land(spark, feed, many, names[half:], pieces[half:])
     restarted = _run_fact(spark, many, base, 2)
     assert len(first.log.records()) >= 2
+    # With a delta compaction every three batches, the restarted stream read a folded delta.
+    assert any("delta_base" in (r["tables"] or {}) for r in restarted.log.records())
 
     assert_same_rows(restarted.fact().collect(), whole.fact().collect(), "fact")
     for table in ("status_counts", "monthly_counts", "marks"):
