@@ -88,7 +88,7 @@ def backlog_by_status(fact: DataFrame, agencies: DataFrame) -> DataFrame:
 
 
 def backlog_by_status_text(fact: DataFrame, agencies: DataFrame) -> DataFrame:
-    """The backlog report with the share as fixed six-decimal text, as the original report prints it."""
+    """The backlog report with the share as fixed six-decimal text, for printed reports."""
     out = backlog_by_status(fact, agencies)
     return out.withColumn("percent_of_total_count", percent_as_text("percent_of_total_count"))
 

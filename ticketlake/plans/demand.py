@@ -37,7 +37,7 @@ def monthly_counts(fact: DataFrame) -> DataFrame:
 def monthly_borough_counts(fact: DataFrame, pops: DataFrame) -> DataFrame:
     """Long form of monthly demand: requests, population (NULL if unknown) and per-capita rate.
 
-    A borough without a population keeps its raw count as its rate, as the original chart does.
+    A borough without a population keeps its raw count as its rate, so the chart still shows it.
     """
     counts = monthly_counts(fact).join(F.broadcast(pops), "borough", "left")
     rate = F.col("requests") / F.coalesce(F.col("population"), F.lit(1)).cast("double")
