@@ -7,6 +7,7 @@ counts the values below the bracket and collapses the values inside it to (value
 a window over those few distinct values per group then finds the exact order statistics. If the
 sketch's bracket ever misses a rank, that group is recomputed without a bracket, so the result is
 always exact; with adaptive execution the extra pass runs over nothing when no group needs it.
+Groups small enough to sort inside one task skip the sketch and are sorted directly.
 """
 
 from __future__ import annotations
@@ -37,7 +38,7 @@ def _fma(x: float, y: float, z: float) -> float:
 
 
 def _interpolate_rows(lo: pd.Series, hi: pd.Series, frac: pd.Series) -> pd.Series:
-    """``lo * (1 - frac) + hi * frac`` with the second product and the sum rounded once (fused)."""
+    """``lo * (1 - frac) + hi * frac``, with ``lo * (1 - frac)`` and the sum rounded once (fused)."""
     out = []
     for a, b, d in zip(lo, hi, frac):
         if pd.isna(a) or pd.isna(b) or pd.isna(d):
