@@ -70,11 +70,11 @@ def run_load(
     snap = store.current()
     fact, agencies = _prior_tables(store, snap)
 
-    marks = high_water_marks(fact).first()
-    max_created, max_resolution = (marks[0], marks[1]) if use_marks else (None, None)
     fetched = Observation("fetched")
     rows = conform_feed(run_feed).observe(fetched, F.count(F.lit(1)).alias("fetched"))
     if use_marks:
+        # The two marks are the only values of the fact table the filter needs: take them once.
+        max_created, max_resolution = high_water_marks(fact).first()
         cond = mark_condition(ntz_literal(max_created), ntz_literal(max_resolution), window)
     else:
         cond = F.lit(True)
