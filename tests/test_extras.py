@@ -116,3 +116,13 @@ def test_paged_reader_retries_then_fails(monkeypatch):
     monkeypatch.setattr(failing, "_transport", lambda: type("Down", (), {"fetch": lambda self, o, n: (500, "")})())
     with pytest.raises(RuntimeError):
         list(failing.read(PagePartition(0)))
+
+
+def test_command_line_runs_a_job(spark, data_dir, scratch, capsys):
+    from ticketlake.__main__ import main
+
+    assert main(["--list"]) == 0
+    assert "backlog_by_status" in capsys.readouterr().out.split()
+    out = f"{scratch}/backlog"
+    assert main(["backlog_by_status", f"{data_dir}/sf0.001", out]) == 0
+    assert spark.read.parquet(out).count() > 0
