@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -204,15 +205,22 @@ REPORTS: dict[str, Callable[[DataFrame, DataFrame, SparkSession], DataFrame]] =
 
 
 def write_reports(store: SnapshotStore, snap: Snapshot) -> dict[str, str]:
-    """Compute the five reports on one committed version and write them beside it."""
+    """Compute the five reports on one committed version and write them beside it.
+
+    The reports are independent Spark jobs over the same version, so they are submitted
+    together from a few driver threads and share the cluster.
+    """
     spark = store.spark
     fact, dim = store.read("fact", snap), store.read("agencies", snap)
     folder = snap.folder() + "/reports"
-    paths = {}
-    for name, report in REPORTS.items():
-        path = f"{folder}/{name}"
-        report(fact, dim, spark).write.mode("errorifexists").parquet(path)
-        paths[name] = path
+    paths = {name: f"{folder}/{name}" for name in REPORTS}
+
+    def write(name: str) -> None:
+        REPORTS[name](fact, dim, spark).write.mode("errorifexists").parquet(paths[name])
+
+    with ThreadPoolExecutor(max_workers=len(REPORTS)) as pool:
+        for done in [pool.submit(write, name) for name in REPORTS]:
+            done.result()
     return paths
 
 
