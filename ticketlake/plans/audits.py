@@ -177,10 +177,6 @@ def _store_and_agencies(spark: SparkSession, root: str) -> tuple[DataFrame, Data
     return read_store(spark, root), read_agencies(spark, root)
 
 
-def rebuild_agency_totals_job(spark: SparkSession, root: str) -> DataFrame:
-    return agency_totals(*_store_and_agencies(spark, root))
-
-
 def resolution_audit_job(spark: SparkSession, root: str) -> DataFrame:
     return resolution_audit(*_store_and_agencies(spark, root))
 

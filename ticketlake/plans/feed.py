@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from ticketlake.functions import day_window, ntz_literal, parse_date_text
 from ticketlake.operators.dedup import distinct_positions, first_arrival
-from ticketlake.operators.upsert import chosen_agency_names, upsert_agencies, upsert_by_key
+from ticketlake.operators.upsert import chosen_agency_names, upsert_by_key
 from ticketlake.plans.lookups import high_water_marks
 from ticketlake.schema import FIRST_LOAD_WINDOW_DAYS, SOURCE_COLUMNS
 from ticketlake.sources.feed import conform_feed
 from ticketlake.sources.tables import read_agencies, read_feed, read_store
+from ticketlake.store import workspace
 
 # Load run that the single-run jobs use unless told otherwise.
 DEFAULT_RUN = 1
@@ -229,19 +230,18 @@ def incremental_window_rows_job(
 
 
 def stage_batch_job(spark: SparkSession, root: str, run_no: int = DEFAULT_RUN, as_of: dt.date | None = None) -> DataFrame:
+    """The staging table of one run, written to a fresh folder and read back from it."""
     feed, rows = _run_inputs(spark, root, run_no)
     _, marks, window = _marks_and_window(spark, root, feed, run_no, as_of)
-    return stage(rows, marks, window)
-
-
-def upsert_requests_job(spark: SparkSession, root: str, run_no: int = DEFAULT_RUN) -> DataFrame:
-    _, rows = _run_inputs(spark, root, run_no)
-    return upsert_requests(read_store(spark, root), rows)
+    path = f"{workspace(spark, 'staging')}/staging"
+    stage(rows, marks, window).write.parquet(path)
+    return spark.read.parquet(path)
 
 
-def upsert_agencies_job(spark: SparkSession, root: str, run_no: int = DEFAULT_RUN, as_of: dt.date | None = None) -> DataFrame:
-    staged = stage_batch_job(spark, root, run_no, as_of)
-    return upsert_agencies(read_agencies(spark, root), staged)
+def _staged(spark: SparkSession, root: str, run_no: int, as_of: dt.date | None) -> DataFrame:
+    feed, rows = _run_inputs(spark, root, run_no)
+    _, marks, window = _marks_and_window(spark, root, feed, run_no, as_of)
+    return stage(rows, marks, window)
 
 
 def load_counts_job(spark: SparkSession, root: str, run_no: int = DEFAULT_RUN, as_of: dt.date | None = None) -> DataFrame:
@@ -252,9 +252,9 @@ def load_counts_job(spark: SparkSession, root: str, run_no: int = DEFAULT_RUN, a
 
 
 def status_changes_job(spark: SparkSession, root: str, run_no: int = DEFAULT_RUN, as_of: dt.date | None = None) -> DataFrame:
-    return status_changes(stage_batch_job(spark, root, run_no, as_of), read_store(spark, root))
+    return status_changes(_staged(spark, root, run_no, as_of), read_store(spark, root))
 
 
 def agency_renames_job(spark: SparkSession, root: str, run_no: int = DEFAULT_RUN, as_of: dt.date | None = None) -> DataFrame:
-    return agency_renames(stage_batch_job(spark, root, run_no, as_of), read_agencies(spark, root))
+    return agency_renames(_staged(spark, root, run_no, as_of), read_agencies(spark, root))
 

@@ -147,6 +147,29 @@ def incremental_load_job(spark: SparkSession, root: str, run_no: int = DEFAULT_R
     return store.read("fact")
 
 
+def upsert_requests_job(spark: SparkSession, root: str, run_no: int = DEFAULT_RUN) -> DataFrame:
+    """Merge one run into the dataset's fact table by key without the mark filter; commits a new version."""
+    store = SnapshotStore(spark, workspace(spark, "upsert-requests"))
+    adopt_dataset(spark, store, root)
+    run_load(store, _run_feed(spark, root, run_no), _window(spark, root, run_no, None), use_marks=False)
+    return store.read("fact")
+
+
+def upsert_agencies_job(spark: SparkSession, root: str, run_no: int = DEFAULT_RUN) -> DataFrame:
+    """The agency dimension committed by one run's load over the dataset's store."""
+    store = SnapshotStore(spark, workspace(spark, "upsert-agencies"))
+    adopt_dataset(spark, store, root)
+    run_load(store, _run_feed(spark, root, run_no), _window(spark, root, run_no, None))
+    return store.read("agencies")
+
+
+def rebuild_agency_totals_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per-agency totals of the dataset's fact table, written as the store's totals table."""
+    store = SnapshotStore(spark, workspace(spark, "agency-totals"))
+    adopt_dataset(spark, store, root)
+    return store.read("totals")
+
+
 def bootstrap_load_job(
     spark: SparkSession, root: str, run_no: int = DEFAULT_RUN, as_of: dt.date | None = None
 ) -> DataFrame:
