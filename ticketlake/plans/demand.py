@@ -51,6 +51,10 @@ def monthly_per_capita(fact: DataFrame, pops: DataFrame, boroughs: list[str] | N
     saves the discovery pass).
     """
     long = monthly_borough_counts(fact, pops)
+    if boroughs is None:
+        # Finding the columns and filling them both read the small long form; checkpointing it
+        # (to the cluster's checkpoint folder) keeps the fact table to a single scan.
+        long = long.checkpoint()
     pivoted = long.groupBy("month").pivot("borough", boroughs).agg(F.first("per_capita"))
     value_cols = [c for c in pivoted.columns if c != "month"]
     return pivoted.fillna(0.0, subset=value_cols).orderBy("month")
