@@ -96,3 +96,34 @@ def test_page_stream_equals_batch_parse(spark, data_dir, scratch):
     run_to_end(feed_stream(spark, f"{scratch}/in", "*.parquet", 2), sink, f"{scratch}/ckpt")
     assert_same_rows(sink.rows().collect(), csv_page_ingest(pages).collect(), "pages")
     assert sink.quarantined().count() >= 1
+
+
+def test_mark_stream_keeps_state_across_restarts(spark, data_dir, scratch):
+    from ticketlake.plans.lookups import high_water_marks
+    from ticketlake.sources.feed import conform_feed
+    from ticketlake.streaming.marks import MarkSink
+
+    root = f"{data_dir}/odd"
+    feed, base = read_feed(spark, root), read_store(spark, root)
+    runs = [1, 2, 3]
+
+    def run_once():
+        sink = MarkSink(spark, f"{scratch}/sink", high_water_marks(base))
+        stream = high_water_marks(conform_feed(feed_stream(spark, f"{scratch}/in", "*.parquet")))
+        query = (
+            stream.writeStream.outputMode("complete").foreachBatch(sink)
+            .option("checkpointLocation", f"{scratch}/ckpt").trigger(availableNow=True).start()
+        )
+        query.awaitTermination()
+        return sink
+
+    _land(spark, feed, scratch, ["r1.parquet"], [F.col("run_no") == 1])
+    first = run_once().marks().first()
+    _land(spark, feed, scratch, ["r2.parquet", "r3.parquet"], [F.col("run_no") == r for r in runs[1:]])
+    final = run_once().marks().first()
+    both = base.select("created_date", "resolution_action_updated_date").unionByName(
+        conform_feed(feed).select("created_date", "resolution_action_updated_date")
+    )
+    expected = high_water_marks(both).first()
+    assert tuple(final) == tuple(expected)
+    assert final[0] >= first[0] and final[1] >= first[1]
