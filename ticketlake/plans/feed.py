@@ -53,9 +53,11 @@ def first_load_window(as_of: dt.date) -> tuple[dt.datetime, dt.datetime]:
 def mark_filter(marks: DataFrame, window: tuple[dt.datetime, dt.datetime]) -> Column:
     """Rows at or past either high-water mark; a NULL mark drops its term; no marks: the window.
 
-    ``marks`` is a one-row (max_created, max_resolution) DataFrame; each mark is a scalar subquery.
+    ``marks`` is a one-row (max_created, max_resolution) DataFrame; both marks come from one scalar
+    subquery, so the fact table is read once for them.
     """
-    return mark_condition(marks.select("max_created").scalar(), marks.select("max_resolution").scalar(), window)
+    both = marks.select(F.struct("max_created", "max_resolution").alias("m")).scalar()
+    return mark_condition(both["max_created"], both["max_resolution"], window)
 
 
 def mark_condition(mc: Column, mr: Column, window: tuple[dt.datetime, dt.datetime]) -> Column:
