@@ -223,3 +223,19 @@ def test_compaction_keeps_rows_and_merges_parts(spark, two_runs):
     assert len(snap.tables["fact"]) == 1 and snap.counts["compacted_parts"] == 3
     assert sorted(map(str, store.read("fact").collect())) == before
     assert store.compact("fact", max_parts=1) is None
+
+
+def test_incremental_totals_equal_a_recount(spark, data_dir, scratch):
+    from ticketlake.plans.audits import agency_totals
+    from ticketlake.plans.feed import fetch_day
+    from ticketlake.plans.loads import adopt_dataset
+    from ticketlake.sources.tables import read_feed
+
+    root = f"{data_dir}/odd"
+    store = SnapshotStore(spark, f"{scratch}/store")
+    adopt_dataset(spark, store, root)
+    feed = read_feed(spark, root)
+    for run in (1, 2, 3):
+        run_load(store, feed.where(F.col("run_no") == run), first_load_window(fetch_day(feed, run)))
+        recount = agency_totals(store.read("fact"), store.read("agencies")).collect()
+        assert sorted(map(tuple, store.read("totals").collect()), key=str) == sorted(map(tuple, recount), key=str)

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlake.functions import calendar_month_window, ntz_literal
-from ticketlake.operators.dimension import checked_broadcast
+from ticketlake.operators.dimension import checked_broadcast, with_agency_name
 from ticketlake.operators.upsert import BROADCAST_BATCH_KEYS, upsert_agencies, upsert_by_key
 from ticketlake.plans import audits, demand, durations
 from ticketlake.plans.audits import agency_totals
@@ -97,8 +97,14 @@ def run_load(
     agencies_path = store.write(attempt, "agencies", upsert_agencies(agencies, staged))
 
     _checkpoint("totals", stop_before)
-    new_fact, new_agencies = spark.read.parquet(*fact_parts), spark.read.parquet(agencies_path)
-    totals_path = store.write(attempt, "totals", agency_totals(new_fact, new_agencies))
+    new_agencies = spark.read.parquet(agencies_path)
+    if snap is not None and "totals" in snap.tables:
+        # Totals move by the rows this load replaced and added; untouched parts are not read.
+        replaced = rewritten.join(staged.select("unique_key").where(F.col("unique_key").isNotNull()), "unique_key", "left_semi")
+        totals = updated_totals(store.read("totals", snap), replaced, staged, new_agencies)
+    else:
+        totals = agency_totals(spark.read.parquet(*fact_parts), new_agencies)
+    totals_path = store.write(attempt, "totals", totals)
 
     _checkpoint("commit", stop_before)
     counts = {"fetched": int(fetched.get["fetched"]), "fact_parts_rewritten": len(touched)}
@@ -106,6 +112,22 @@ def run_load(
     return store.commit(attempt, tables, counts)
 
 
+def updated_totals(previous: DataFrame, replaced: DataFrame, added: DataFrame, agencies: DataFrame) -> DataFrame:
+    """Per-code totals after a merge: the previous totals, minus the replaced rows, plus the added rows.
+
+    Names come from the new dimension, so a rename relabels every code's total; codes whose count
+    reaches zero disappear, as they would from a recount.
+    """
+    changes = (
+        previous.select("agency", F.col("total_count_by_agency").cast("long").alias("n"))
+        .unionByName(replaced.groupBy("agency").agg((-F.count(F.lit(1))).alias("n")))
+        .unionByName(added.groupBy("agency").agg(F.count(F.lit(1)).alias("n")))
+    )
+    counts = changes.groupBy("agency").agg(F.sum("n").alias("n")).where(F.col("n") != 0)
+    named = with_agency_name(counts, agencies)
+    return named.select("agency", "agency_name", F.col("n").cast("double").alias("total_count_by_agency"))
+
+
 def parts_holding_keys(spark: SparkSession, parts: list[str], keys: DataFrame) -> list[str]:
     """The fact parts that hold at least one of ``keys`` (a ``unique_key`` column).
 
