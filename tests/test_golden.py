@@ -239,3 +239,20 @@ def test_incremental_totals_equal_a_recount(spark, data_dir, scratch):
         run_load(store, feed.where(F.col("run_no") == run), first_load_window(fetch_day(feed, run)))
         recount = agency_totals(store.read("fact"), store.read("agencies")).collect()
         assert sorted(map(tuple, store.read("totals").collect()), key=str) == sorted(map(tuple, recount), key=str)
+
+
+def test_marks_come_from_part_marks_and_survive_compaction(spark, two_runs):
+    store, first, window = two_runs
+    run_load(store, _feed(spark, RUN_2, 2), window)
+    run_load(store, _feed(spark, "page,pos,unique_key,created_date,agency,status\n0,0,31,2025-04-01T00:00:00.000,CCC,Open\n", 3), window)
+    snap = store.current()
+    assert "part_marks" in snap.tables
+    from ticketlake.plans.loads import combined_marks
+
+    assert tuple(combined_marks(store.read("part_marks")).first()) == tuple(high_water_marks(store.read("fact")).first())
+    store.compact("fact", max_parts=1)
+    # The next load sees marks of the compacted table: key 32 is older than the created mark.
+    run_load(store, _feed(spark, "page,pos,unique_key,created_date,agency,status\n0,0,32,2025-03-15T00:00:00.000,CCC,Open\n", 4), window)
+    keys = {r["unique_key"] for r in store.read("fact").collect()}
+    assert "31" in keys and "32" not in keys
+    assert tuple(combined_marks(store.read("part_marks")).first()) == tuple(high_water_marks(store.read("fact")).first())

@@ -10,7 +10,9 @@ previous version current, and a rerun starts a new attempt from the beginning.
 The fact table is a list of parts. A load scans only the key column of the parts to find those
 holding a staged key, rewrites just those parts without the replaced rows, adds the staged rows,
 and carries every other part into the new version by reference. Loads whose updates touch recent
-requests therefore rewrite recent parts only, not the whole table.
+requests therefore rewrite recent parts only, not the whole table. The per-agency totals move by
+the replaced and added rows, and each version keeps the marks of every part, so neither needs a
+pass over the untouched parts.
 """
 
 from __future__ import annotations
@@ -74,8 +76,12 @@ def run_load(
     fetched = Observation("fetched")
     rows = conform_feed(run_feed).observe(fetched, F.count(F.lit(1)).alias("fetched"))
     if use_marks:
-        # The two marks are the only values of the fact table the filter needs: take them once.
-        max_created, max_resolution = high_water_marks(fact).first()
+        # The two marks are the only values of the fact table the filter needs. Each version keeps
+        # the marks of every fact part, so they come from that small table, not from the parts.
+        if snap is not None and "part_marks" in snap.tables:
+            max_created, max_resolution = combined_marks(store.read("part_marks", snap)).first()
+        else:
+            max_created, max_resolution = high_water_marks(fact).first()
         cond = mark_condition(ntz_literal(max_created), ntz_literal(max_resolution), window)
     else:
         cond = F.lit(True)
@@ -106,12 +112,39 @@ def run_load(
         totals = agency_totals(spark.read.parquet(*fact_parts), new_agencies)
     totals_path = store.write(attempt, "totals", totals)
 
+    carried = (
+        store.read("part_marks", snap).where(F.col("part").isin([p for p in parts if p not in touched]))
+        if snap is not None and "part_marks" in snap.tables
+        else part_marks(spark, [p for p in parts if p not in touched])
+    )
+    marks_path = store.write(attempt, "part_marks", carried.unionByName(part_marks(spark, [new_part])))
+
     _checkpoint("commit", stop_before)
     counts = {"fetched": int(fetched.get["fetched"]), "fact_parts_rewritten": len(touched)}
-    tables = {"fact": fact_parts, "agencies": agencies_path, "totals": totals_path, "staging": staging_path}
+    tables = {
+        "fact": fact_parts,
+        "agencies": agencies_path,
+        "totals": totals_path,
+        "staging": staging_path,
+        "part_marks": marks_path,
+    }
     return store.commit(attempt, tables, counts)
 
 
+def part_marks(spark: SparkSession, parts: list[str]) -> DataFrame:
+    """High-water marks of each fact part: (part, max_created, max_resolution)."""
+    frames = [high_water_marks(spark.read.parquet(p)).select(F.lit(p).alias("part"), "*") for p in parts]
+    if not frames:
+        schema = "part string, max_created timestamp_ntz, max_resolution timestamp_ntz"
+        return spark.createDataFrame([], schema)
+    return reduce(DataFrame.unionByName, frames)
+
+
+def combined_marks(marks: DataFrame) -> DataFrame:
+    """The table-wide marks from per-part marks (a maximum of maxima)."""
+    return marks.agg(F.max("max_created").alias("max_created"), F.max("max_resolution").alias("max_resolution"))
+
+
 def updated_totals(previous: DataFrame, replaced: DataFrame, added: DataFrame, agencies: DataFrame) -> DataFrame:
     """Per-code totals after a merge: the previous totals, minus the replaced rows, plus the added rows.
 
@@ -149,7 +182,9 @@ def adopt_dataset(spark: SparkSession, store: SnapshotStore, root: str) -> Snaps
     attempt = store.begin()
     totals = agency_totals(spark.read.parquet(fact_path), spark.read.parquet(agencies_path))
     totals_path = store.write(attempt, "totals", totals)
-    return store.commit(attempt, {"fact": fact_path, "agencies": agencies_path, "totals": totals_path})
+    marks_path = store.write(attempt, "part_marks", part_marks(spark, [fact_path]))
+    tables = {"fact": fact_path, "agencies": agencies_path, "totals": totals_path, "part_marks": marks_path}
+    return store.commit(attempt, tables)
 
 
 def _run_feed(spark: SparkSession, root: str, run_no: int) -> DataFrame:

@@ -158,12 +158,13 @@ class SnapshotStore:
             raise RuntimeError(f"store {self.root} already has a committed version")
         return self.commit(self.begin(), tables, counts)
 
-    def compact(self, table: str, max_parts: int) -> Snapshot | None:
+    def compact(self, table: str, max_parts: int, derived: tuple[str, ...] = ("part_marks",)) -> Snapshot | None:
         """Merge the smallest parts of ``table`` so that at most ``max_parts`` remain.
 
         The merged rows are written once as a new part and published with the other tables of
-        the current version unchanged; nothing happens (and None is returned) when the table
-        already has few enough parts. Part sizes are row counts, read from the Parquet footers.
+        the current version unchanged, except the ``derived`` per-part tables, which are left out
+        so that the next load rebuilds them. Nothing happens (and None is returned) when the
+        table already has few enough parts. Part sizes are row counts, read from Parquet footers.
         """
         snap = self.current(refresh=True)
         if snap is None or len(snap.tables.get(table, [])) <= max_parts:
@@ -173,7 +174,7 @@ class SnapshotStore:
         merge = [p for _, p in sizes[: len(parts) - max_parts + 1]]
         attempt = self.begin()
         merged = self.write(attempt, table, self.spark.read.parquet(*merge))
-        tables = dict(snap.tables)
+        tables = {k: v for k, v in snap.tables.items() if k not in derived}
         tables[table] = [p for p in parts if p not in merge] + [merged]
         return self.commit(attempt, tables, {"compacted_parts": len(merge)})
 
