@@ -182,9 +182,8 @@ def adopt_dataset(spark: SparkSession, store: SnapshotStore, root: str) -> Snaps
     attempt = store.begin()
     totals = agency_totals(spark.read.parquet(fact_path), spark.read.parquet(agencies_path))
     totals_path = store.write(attempt, "totals", totals)
-    marks_path = store.write(attempt, "part_marks", part_marks(spark, [fact_path]))
-    tables = {"fact": fact_path, "agencies": agencies_path, "totals": totals_path, "part_marks": marks_path}
-    return store.commit(attempt, tables)
+    # Per-part marks are left to the first load, which takes the marks from the table itself.
+    return store.commit(attempt, {"fact": fact_path, "agencies": agencies_path, "totals": totals_path})
 
 
 def _run_feed(spark: SparkSession, root: str, run_no: int) -> DataFrame:
