@@ -15,12 +15,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketlake.llm import words
 from ticketlake.llm.components import connected_components
 from ticketlake.llm.storage import written
+from ticketlake.llm.url_filter import bit_table, may_hold
 
 BAND_RATIO = 1.4
 BAND_START = 4
@@ -80,18 +81,23 @@ def index_entries(shingles: np.ndarray, offsets: np.ndarray, percent: int) -> tu
     return np.concatenate([own, upper]), np.concatenate([owner, upper_owner])
 
 
-# Bits of the sketch that rules out most false candidates: two sets differ in at least as many
-# shingles as their sketches differ in bits.
+# 64-bit words of the sketches that rule out most false candidates: two sets differ in at least as many
+# shingles as their sketches differ in bits. Sets of LARGE shingles or more have a wide sketch too.
 SKETCH_WORDS = 8
-PROFILE = "doc_id long, n_shingles long, set_a long, set_b long, sketch array<long>, entries array<long>"
+WIDE_WORDS = 128
+LARGE = 800
+# The filter for documents to compare in full never grows beyond this many 64-bit words (8 MB).
+MOST_FILTER_WORDS = 1 << 20
+PROFILE = "doc_id long, n_shingles long, set_a long, set_b long, sketch array<long>, wide array<long>, entries array<long>"
 
 
-def _sketches(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """For each set, the parity of its shingles' count in each of ``64 * SKETCH_WORDS`` cells."""
-    n, bits = len(offsets) - 1, 64 * SKETCH_WORDS
+def _sketches(shingles: np.ndarray, offsets: np.ndarray, width: int) -> np.ndarray:
+    """For each set, the parity of its shingles' count in each of ``64 * width`` cells."""
+    n, bits = len(offsets) - 1, 64 * width
     owner = np.repeat(np.arange(n), np.diff(offsets))
-    cells = np.bincount(owner * bits + (words.mixed(shingles) % np.uint64(bits)).astype(np.int64), minlength=n * bits)
-    return np.packbits((cells & 1).astype(np.uint8), bitorder="little").view("<i8")
+    flags = np.zeros(n * bits, np.uint8)
+    np.bitwise_xor.at(flags, owner * bits + (words.mixed(shingles) % np.uint64(bits)).astype(np.int64), 1)
+    return np.packbits(flags, bitorder="little").view("<i8")
 
 
 def _profile(width: int, percent: int):
@@ -103,16 +109,20 @@ def _profile(width: int, percent: int):
             total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(shingles)])
             other = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words.mixed(shingles))])
             lists = np.searchsorted(owner[order], np.arange(len(offsets))).astype(np.int32)
+            sizes = np.diff(offsets)
+            large = sizes >= LARGE
+            some = _sketches(shingles[np.repeat(large, sizes)], np.concatenate([[0], np.cumsum(sizes[large])]), WIDE_WORDS)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch["doc_id"],
                     pa.array(np.diff(offsets)),
                     pa.array((total[offsets[1:]] - total[offsets[:-1]]).view(np.int64)),
                     pa.array((other[offsets[1:]] - other[offsets[:-1]]).view(np.int64)),
-                    pa.ListArray.from_arrays(np.arange(len(offsets), dtype=np.int32) * SKETCH_WORDS, _sketches(shingles, offsets)),
+                    pa.ListArray.from_arrays(np.arange(len(offsets), dtype=np.int32) * SKETCH_WORDS, _sketches(shingles, offsets, SKETCH_WORDS)),
+                    pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(large)]).astype(np.int32) * WIDE_WORDS, some),
                     pa.ListArray.from_arrays(lists, entries[order].view(np.int64)),
                 ],
-                names=["doc_id", "n_shingles", "set_a", "set_b", "sketch", "entries"],
+                names=["doc_id", "n_shingles", "set_a", "set_b", "sketch", "wide", "entries"],
             )
 
     return profile
@@ -132,14 +142,21 @@ def _may_link(percent: int) -> Column:
     """Whether sizes and sketches of the rows a and b allow the similarity."""
     small, large = F.least("a.n_shingles", "b.n_shingles"), F.greatest("a.n_shingles", "b.n_shingles")
     differing = sum((F.bit_count(F.col("a.sketch")[k].bitwiseXOR(F.col("b.sketch")[k])) for k in range(SKETCH_WORDS)), F.lit(0))
-    return (100 * small >= percent * large) & (differing * (100 + percent) <= (100 - percent) * (small + large))
+    # The wide sketch is empty for a small set and then says nothing.
+    apart = F.aggregate(F.zip_with("a.wide", "b.wide", lambda x, y: F.coalesce(F.bit_count(x.bitwiseXOR(y)), F.lit(0))), F.lit(0), lambda n, m: n + m)
+    allowed = (100 - percent) * (small + large)
+    return (100 * small >= percent * large) & (differing * (100 + percent) <= allowed) & (apart * (100 + percent) <= allowed)
 
 
 def _verified(pairs: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
     """Those of ``pairs`` (u, v) whose whole shingle sets are ``percent`` similar."""
     pairs = written(pairs, "similar-candidates")
-    asked = pairs.select(F.col("u").alias("doc_id")).union(pairs.select("v")).distinct()
-    sets = written(documents.join(asked, "doc_id", "left_semi").mapInArrow(_shingles(width), "doc_id long, shingles array<long>"), "similar-sets")
+    asked = written(pairs.select(F.col("u").alias("doc_id")).union(pairs.select("v")).distinct(), "similar-asked")
+    # Most texts aren't asked for and needn't move. A full filter only lets more of them through.
+    size = min(MOST_FILTER_WORDS, asked.count() // 8 + 1)
+    table = bit_table(asked.select(F.col("doc_id").alias("key")), size)
+    likely = documents.withColumn("_filter", table.scalar()).filter(may_hold(F.col("_filter"), F.col("doc_id"), size)).drop("_filter")
+    sets = written(likely.join(asked, "doc_id", "left_semi").mapInArrow(_shingles(width), "doc_id long, shingles array<long>"), "similar-sets")
     both = pairs.join(sets.select(F.col("doc_id").alias("u"), F.col("shingles").alias("a")), "u")
     both = both.join(sets.select(F.col("doc_id").alias("v"), F.col("shingles").alias("b")), "v")
     common = F.size(F.array_intersect("a", "b"))
@@ -173,9 +190,11 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
     single = whole.join(copies, "doc_id", "left_anti")
 
     entries = single.select("doc_id", F.explode("entries").alias("entry"))
-    buckets = entries.groupBy("entry").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last")).filter("pivot < last")
-    met = written(entries.join(buckets.select("entry", "pivot"), "entry").distinct(), "similar-buckets")
-    light = written(single.select("doc_id", "n_shingles", "sketch").join(met.select("doc_id").distinct(), "doc_id", "left_semi"), "similar-sketches")
+    # Rows of two numbers that Spark can spill: even a bucket of many copies passes through one task.
+    bucket = Window.partitionBy("entry")
+    met = entries.select("*", F.min("doc_id").over(bucket).alias("pivot"), F.max("doc_id").over(bucket).alias("last"))
+    met = written(met.filter("pivot < last").drop("last").distinct(), "similar-buckets")
+    light = written(single.select("doc_id", "n_shingles", "sketch", "wide").join(met.select("doc_id").distinct(), "doc_id", "left_semi"), "similar-sketches")
 
     stars = met.filter("pivot <> doc_id").select(F.col("pivot").alias("u"), F.col("doc_id").alias("v")).distinct()
     stars = stars.join(light.alias("a"), F.col("u") == F.col("a.doc_id")).join(light.alias("b"), F.col("v") == F.col("b.doc_id"))
@@ -183,7 +202,7 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
     groups = connected_components(links)
 
     member = met.join(light, "doc_id").join(groups, met["doc_id"] == groups["id"], "left")
-    member = member.select("entry", met["doc_id"], "n_shingles", "sketch", F.coalesce("component", met["doc_id"]).alias("component"))
+    member = member.select("entry", met["doc_id"], "n_shingles", "sketch", "wide", F.coalesce("component", met["doc_id"]).alias("component"))
     divided = member.groupBy("entry").agg(F.min("component").alias("c"), F.max("component").alias("d")).filter("c < d").select("entry")
     open_ = written(member.join(divided, "entry", "left_semi"), "similar-open")
     apart = (F.col("a.entry") == F.col("b.entry")) & (F.col("a.doc_id") < F.col("b.doc_id")) & (F.col("a.component") != F.col("b.component"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from ticketlake.store import workspace
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
+def written(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` to a fresh folder under ``spark.checkpoint.dir`` and read it back.
 
     Cuts the lineage with a table that outlives a lost executor and is computed once however often
@@ -15,5 +15,5 @@ def written(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     folder = workspace(spark, name)
-    df.write.parquet(folder)
+    df.write.option("compression", compression).parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)

@@ -96,36 +96,38 @@ class Decoder:
         return ids
 
 
-def _tokenise(path: str, end_id: int):
+def _tokenise(path: str, end_id: int, kind: str):
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         end = np.array([end_id], "<u4").tobytes()
         for batch in words.small_batches(batches, "text"):
-            ids = [i + end for i in encoder(path).encode(batch["text"].to_pylist())]
+            ids = [np.frombuffer(i + end, "<u4").astype(kind).tobytes() for i in encoder(path).encode(batch["text"].to_pylist())]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(ids, pa.binary())], names=["doc_id", "ids"])
 
     return tokenise
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(1, np.int64)
-    for batch in batches:
-        for ids in batch["ids"]:
-            found = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"))
+def _count(kind: str):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1, np.int64)
+        for batch in batches:
+            found = np.bincount(np.frombuffer(b"".join(batch["ids"].to_pylist()), kind))
             if len(found) > len(total):
                 found, total = total, found
             total[: len(found)] += found
-    tokens = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(tokens), pa.array(total[tokens])], names=["token", "count"])
+        tokens = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(tokens), pa.array(total[tokens])], names=["token", "count"])
+
+    return count
 
 
-def _encode(frequencies: np.ndarray):
+def _encode(frequencies: np.ndarray, kind: str):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, number = TaskContext.get().partitionId(), 0
         docs, held, tokens = [], [], 0
 
         def block() -> pa.RecordBatch:
-            ids = np.frombuffer(b"".join(held), "<u4")
-            columns = [[part], [number], [docs], [[len(h) // 4 for h in held]], [encode_block(ids, frequencies)]]
+            ids = np.frombuffer(b"".join(held), kind)
+            columns = [[part], [number], [docs], [[len(h) // ids.itemsize for h in held]], [encode_block(ids, frequencies)]]
             kinds = [pa.int32(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()]
             return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["part", "block", "doc_ids", "lengths", "data"])
 
@@ -133,7 +135,7 @@ def _encode(frequencies: np.ndarray):
             for doc, ids in zip(batch["doc_id"].to_pylist(), batch["ids"].to_pylist(), strict=True):
                 docs.append(doc)
                 held.append(ids)
-                tokens += len(ids) // 4
+                tokens += len(ids) // np.dtype(kind).itemsize
                 if tokens >= BLOCK_TOKENS:
                     yield block()
                     number, docs, held, tokens = number + 1, [], [], 0
@@ -169,8 +171,10 @@ def write_archive(documents: DataFrame, tokenizer: str, folder: str, end_id: int
     follows each document. Null texts count as empty; a null doc_id comes first; repeated rows stay.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    tokens = written(texts.mapInArrow(_tokenise(tokenizer, end_id), "doc_id long, ids binary"), "archive-tokens")
-    counts = tokens.select("ids").mapInArrow(_count, "token long, count long").groupBy("token").agg(F.sum("count").alias("count"))
+    # Two bytes a token where the vocabulary allows, to halve what is stored and moved.
+    kind = "<u2" if max(encoder(tokenizer).tokenizer.get_vocab_size() - 1, end_id) < 1 << 16 else "<u4"
+    tokens = written(texts.mapInArrow(_tokenise(tokenizer, end_id, kind), "doc_id long, ids binary"), "archive-tokens", "zstd")
+    counts = tokens.select("ids").mapInArrow(_count(kind), "token long, count long").groupBy("token").agg(F.sum("count").alias("count"))
     # One row for each token of the vocabulary at most.
     found = counts.toArrow()
     table = np.zeros(max([0, *found["token"].to_pylist()]) + 1, np.int64)
@@ -179,7 +183,7 @@ def write_archive(documents: DataFrame, tokenizer: str, folder: str, end_id: int
     rows = [(int(t), int(frequencies[t])) for t in np.flatnonzero(frequencies)]
     documents.sparkSession.createDataFrame(rows, "token long, frequency long").coalesce(1).write.parquet(f"{folder}/frequencies")
     ordered = tokens.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    blocks = ordered.mapInArrow(_encode(frequencies), "part int, block int, doc_ids array<long>, lengths array<long>, data binary")
+    blocks = ordered.mapInArrow(_encode(frequencies, kind), "part int, block int, doc_ids array<long>, lengths array<long>, data binary")
     blocks.write.option("compression", "none").parquet(f"{folder}/blocks")
 
 

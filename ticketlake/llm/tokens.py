@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import itertools
 import json
 import os
 import re
@@ -15,6 +16,7 @@ PARTS = re.compile(f"[{BLANKS}]*[^{BLANKS}]+|[{BLANKS}]+")
 # Without these a text's parts are what its single spaces and line breaks begin.
 UNUSUAL = re.compile("[ \\n][ \\n]|[\\t\\x0b-\\r\\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]")
 MARK = "\0"
+CLOSING = (".", ",")
 # Parts that a process remembers, about 200 bytes each.
 MOST_KNOWN = 500_000
 
@@ -51,6 +53,12 @@ class TextEncoder:
 
     def _ids(self, parts: list[str]) -> dict[str, bytes]:
         """The ids of each part. Long texts with a mark after each part cost less than a call for each."""
+        # A full stop or comma after a word is a token of its own, so the bare word will do.
+        bare = {p: p[:-1] for p in parts if p[-1:] in CLOSING and p[-2:-1].isalpha()}
+        if bare:
+            words = self._ids([w for w in {*bare.values(), *parts} - bare.keys() if w not in self.known])
+            ends = {c: self._whole([c])[0] for c in CLOSING}
+            return words | {p: (words[w] if w in words else self.known[w]) + ends[p[-1]] for p, w in bare.items()}
         found = {}
         plain = [p for p in parts if p and p[0] != "'" and MARK not in p]
         for start in range(0, len(plain), 20_000):
@@ -68,11 +76,13 @@ class TextEncoder:
         if not self.by_part:
             return self._whole([t or "" for t in texts])
         cut = [parts_of(t or "") for t in texts]
-        known = self.known
-        new = self._ids([p for p in set().union(*cut) if p not in known])
+        known, unknown = self.known, set()
+        for parts in cut:
+            unknown.update(itertools.filterfalse(known.__contains__, parts))
+        new = self._ids(list(unknown))
         if len(known) < MOST_KNOWN:
             known.update(new)
-            return [b"".join([known[p] for p in parts]) for parts in cut]
+            return [b"".join(map(known.__getitem__, parts)) for parts in cut]
         return [b"".join([known[p] if p in known else new[p] for p in parts]) for parts in cut]
 
 

@@ -44,6 +44,25 @@ def _bit(key: Column, level: int, probe: int, bits: int) -> Column:
     return F.pmod(F.xxhash64(key, F.lit(level), F.lit(probe)), F.lit(bits))
 
 
+def bit_table(keys: DataFrame, words: int, level: int = 0) -> DataFrame:
+    """A Bloom filter of the column ``key``: one row, ``t``, an array of ``words`` 64-bit words."""
+    bits = keys.select(F.explode(F.array(*[_bit(F.col("key"), level, k, 64 * words) for k in range(HASHES)])).alias("bit"))
+    ones = bits.selectExpr("bit div 64 AS word", "shiftleft(1L, cast(bit % 64 AS int)) AS ones")
+    zeros = keys.sparkSession.range(words).selectExpr("id AS word", "0L AS ones")
+    table = ones.unionByName(zeros).groupBy("word").agg(F.bit_or("ones").alias("ones"))
+    row = table.agg(F.array_sort(F.collect_list(F.struct("word", "ones"))).alias("t")).select(F.transform("t", lambda w: w["ones"]).alias("t"))
+    return written(row, "bloom-filter")
+
+
+def may_hold(table: Column, key: Column, words: int, level: int = 0) -> Column:
+    """Whether the Bloom filter in the column ``table`` lets ``key`` pass."""
+    passes = F.lit(True)
+    for probe in range(HASHES):
+        bit = _bit(key, level, probe, 64 * words)
+        passes = passes & (F.call_function("getbit", F.get(table, F.floor(bit / 64).cast("int")), (bit % 64).cast("int")) == 1)
+    return passes
+
+
 class BloomCascade:
     """Exact membership of ``listed`` keys among ``universe``, both DataFrames with a column ``key``.
 
@@ -59,33 +78,17 @@ class BloomCascade:
         while count := inside.count():
             if count > most_keys:
                 raise ValueError(f"{count} listed keys; at most {most_keys} fit the filter")
-            self.levels.append(self._filter(inside, count))
-            level = len(self.levels) - 1
+            level, words = len(self.levels), math.ceil(count * BITS_PER_KEY / 64)
+            self.levels.append((words, bit_table(inside, words, level)))
             passed = self.attach(outside, level).filter(self._passes(F.col("key"), level)).select("key")
             inside, outside = written(passed, "url-cascade"), inside
 
-    def _filter(self, keys: DataFrame, count: int) -> tuple[int, DataFrame]:
-        """Bits of the next level and its table: one row with an array of 64-bit words."""
-        level, words = len(self.levels), math.ceil(count * BITS_PER_KEY / 64)
-        bits = keys.select(F.explode(F.array(*[_bit(F.col("key"), level, k, 64 * words) for k in range(HASHES)])).alias("bit"))
-        ones = bits.selectExpr("bit div 64 AS word", "shiftleft(1L, cast(bit % 64 AS int)) AS ones")
-        zeros = keys.sparkSession.range(words).selectExpr("id AS word", "0L AS ones")
-        table = ones.unionByName(zeros).groupBy("word").agg(F.bit_or("ones").alias("ones"))
-        row = table.agg(F.array_sort(F.collect_list(F.struct("word", "ones"))).alias("t")).select(F.transform("t", lambda w: w["ones"]).alias("t"))
-        return 64 * words, written(row, "url-filter")
-
     def attach(self, df: DataFrame, *levels: int) -> DataFrame:
         """``df`` with the bit tables as columns, which ``contains`` reads."""
         return df.select("*", *[self.levels[k][1].scalar().alias(f"_{self.name}_{k}") for k in levels or range(len(self.levels))])
 
     def _passes(self, key: Column, level: int) -> Column:
-        bits = self.levels[level][0]
-        passes = F.lit(True)
-        for probe in range(HASHES):
-            bit = _bit(key, level, probe, bits)
-            word = F.get(F.col(f"_{self.name}_{level}"), F.floor(bit / 64).cast("int"))
-            passes = passes & (F.call_function("getbit", word, (bit % 64).cast("int")) == 1)
-        return passes
+        return may_hold(F.col(f"_{self.name}_{level}"), key, self.levels[level][0], level)
 
     def contains(self, key: Column) -> Column:
         """Whether ``key`` (of the universe or the list) is listed."""
