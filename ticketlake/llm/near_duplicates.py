@@ -88,7 +88,7 @@ WIDE_WORDS = 128
 LARGE = 800
 # The filter for documents to compare in full never grows beyond this many 64-bit words (8 MB).
 MOST_FILTER_WORDS = 1 << 20
-PROFILE = "doc_id long, n_shingles long, set_a long, set_b long, sketch array<long>, wide array<long>, entries array<long>"
+PROFILE = "doc_id long, n_shingles long, set_a long, set_b long, sketch array<long>, wide array<long>"
 
 
 def _sketches(shingles: np.ndarray, offsets: np.ndarray, width: int) -> np.ndarray:
@@ -100,15 +100,12 @@ def _sketches(shingles: np.ndarray, offsets: np.ndarray, width: int) -> np.ndarr
     return np.packbits(flags, bitorder="little").view("<i8")
 
 
-def _profile(width: int, percent: int):
+def _profile(width: int):
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in words.small_batches(batches, "text"):
             shingles, offsets = words.shingle_sets(*words.word_hashes(batch["text"]), width)
-            entries, owner = index_entries(shingles, offsets, percent)
-            order = np.argsort(owner, kind="stable")
             total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(shingles)])
             other = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words.mixed(shingles))])
-            lists = np.searchsorted(owner[order], np.arange(len(offsets))).astype(np.int32)
             sizes = np.diff(offsets)
             large = sizes >= LARGE
             some = _sketches(shingles[np.repeat(large, sizes)], np.concatenate([[0], np.cumsum(sizes[large])]), WIDE_WORDS)
@@ -120,14 +117,22 @@ def _profile(width: int, percent: int):
                     pa.array((other[offsets[1:]] - other[offsets[:-1]]).view(np.int64)),
                     pa.ListArray.from_arrays(np.arange(len(offsets), dtype=np.int32) * SKETCH_WORDS, _sketches(shingles, offsets, SKETCH_WORDS)),
                     pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(large)]).astype(np.int32) * WIDE_WORDS, some),
-                    pa.ListArray.from_arrays(lists, entries[order].view(np.int64)),
                 ],
-                names=["doc_id", "n_shingles", "set_a", "set_b", "sketch", "wide", "entries"],
+                names=["doc_id", "n_shingles", "set_a", "set_b", "sketch", "wide"],
             )
 
     return profile
 
 
+def _entries(width: int, percent: int):
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in words.small_batches(batches, "text"):
+            found, owner = index_entries(*words.shingle_sets(*words.word_hashes(batch["text"]), width), percent)
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), batch["doc_id"].take(pa.array(owner))], names=["entry", "doc_id"])
+
+    return entries
+
+
 def _shingles(width: int):
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in words.small_batches(batches, "text"):
@@ -142,20 +147,36 @@ def _may_link(percent: int) -> Column:
     """Whether sizes and sketches of the rows a and b allow the similarity."""
     small, large = F.least("a.n_shingles", "b.n_shingles"), F.greatest("a.n_shingles", "b.n_shingles")
     differing = sum((F.bit_count(F.col("a.sketch")[k].bitwiseXOR(F.col("b.sketch")[k])) for k in range(SKETCH_WORDS)), F.lit(0))
-    # The wide sketch is empty for a small set and then says nothing.
-    apart = F.aggregate(F.zip_with("a.wide", "b.wide", lambda x, y: F.coalesce(F.bit_count(x.bitwiseXOR(y)), F.lit(0))), F.lit(0), lambda n, m: n + m)
-    allowed = (100 - percent) * (small + large)
-    return (100 * small >= percent * large) & (differing * (100 + percent) <= allowed) & (apart * (100 + percent) <= allowed)
+    return (100 * small >= percent * large) & (differing * (100 + percent) <= (100 - percent) * (small + large))
+
+
+def _pass_wide(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
+    """Drop the ``pairs`` (u, v) of large sets that the wide sketches tell apart."""
+    wide = profiles.filter(F.col("n_shingles") >= LARGE).select("doc_id", "n_shingles", "wide")
+    both = pairs.join(wide.alias("a"), F.col("u") == F.col("a.doc_id"), "left").join(wide.alias("b"), F.col("v") == F.col("b.doc_id"), "left")
+    differing = F.aggregate(F.zip_with("a.wide", "b.wide", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, m: n + m)
+    apart = differing * (100 + percent) > (100 - percent) * (F.col("a.n_shingles") + F.col("b.n_shingles"))
+    return both.filter(~F.coalesce(apart, F.lit(False))).select("u", "v")
+
+
+def _split_by_filter(documents: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``documents`` whose doc_id may be among ``ids`` (a written table), and those where it can't be.
+
+    Only the first part, little more than the ids asked for, then needs a join that moves texts. A full
+    filter puts more documents there, never fewer.
+    """
+    size = min(MOST_FILTER_WORDS, ids.count() // 8 + 1)
+    table = bit_table(ids.select(F.col("doc_id").alias("key")), size)
+    flagged = documents.withColumn("_filter", table.scalar())
+    may = F.coalesce(may_hold(F.col("_filter"), F.col("doc_id"), size), F.lit(False))
+    return flagged.filter(may).drop("_filter"), flagged.filter(~may).drop("_filter")
 
 
 def _verified(pairs: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
     """Those of ``pairs`` (u, v) whose whole shingle sets are ``percent`` similar."""
     pairs = written(pairs, "similar-candidates")
     asked = written(pairs.select(F.col("u").alias("doc_id")).union(pairs.select("v")).distinct(), "similar-asked")
-    # Most texts aren't asked for and needn't move. A full filter only lets more of them through.
-    size = min(MOST_FILTER_WORDS, asked.count() // 8 + 1)
-    table = bit_table(asked.select(F.col("doc_id").alias("key")), size)
-    likely = documents.withColumn("_filter", table.scalar()).filter(may_hold(F.col("_filter"), F.col("doc_id"), size)).drop("_filter")
+    likely, _ = _split_by_filter(documents, asked)
     sets = written(likely.join(asked, "doc_id", "left_semi").mapInArrow(_shingles(width), "doc_id long, shingles array<long>"), "similar-sets")
     both = pairs.join(sets.select(F.col("doc_id").alias("u"), F.col("shingles").alias("a")), "u")
     both = both.join(sets.select(F.col("doc_id").alias("v"), F.col("shingles").alias("b")), "v")
@@ -177,7 +198,7 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
     compared with each other. So large groups of copies don't multiply into pairs, and no link is lost.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    profiles = written(texts.mapInArrow(_profile(width, percent), PROFILE), "similar-profiles")
+    profiles = written(texts.mapInArrow(_profile(width), PROFILE), "similar-profiles")
     whole = profiles.filter("n_shingles > 0 AND doc_id IS NOT NULL")
     sets = whole.groupBy("n_shingles", "set_a", "set_b").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     copies = written(
@@ -187,27 +208,30 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
         .select("doc_id", "first"),
         "similar-copies",
     )
-    single = whole.join(copies, "doc_id", "left_anti")
+    maybe, single = _split_by_filter(texts.filter("doc_id IS NOT NULL"), copies)
+    single = single.unionByName(maybe.join(copies, "doc_id", "left_anti"))
 
-    entries = single.select("doc_id", F.explode("entries").alias("entry"))
+    entries = single.mapInArrow(_entries(width, percent), "entry long, doc_id long")
     # Rows of two numbers that Spark can spill: even a bucket of many copies passes through one task.
     bucket = Window.partitionBy("entry")
     met = entries.select("*", F.min("doc_id").over(bucket).alias("pivot"), F.max("doc_id").over(bucket).alias("last"))
     met = written(met.filter("pivot < last").drop("last").distinct(), "similar-buckets")
-    light = written(single.select("doc_id", "n_shingles", "sketch", "wide").join(met.select("doc_id").distinct(), "doc_id", "left_semi"), "similar-sketches")
+    found = written(profiles.join(met.select("doc_id").distinct(), "doc_id", "left_semi"), "similar-sketches")
+    light = found.select("doc_id", "n_shingles", "sketch")
 
     stars = met.filter("pivot <> doc_id").select(F.col("pivot").alias("u"), F.col("doc_id").alias("v")).distinct()
     stars = stars.join(light.alias("a"), F.col("u") == F.col("a.doc_id")).join(light.alias("b"), F.col("v") == F.col("b.doc_id"))
-    links = written(_verified(stars.filter(_may_link(percent)).select("u", "v"), texts, width, percent), "similar-links")
+    stars = _pass_wide(stars.filter(_may_link(percent)).select("u", "v"), found, percent)
+    links = written(_verified(stars, texts, width, percent), "similar-links")
     groups = connected_components(links)
 
-    member = met.join(light, "doc_id").join(groups, met["doc_id"] == groups["id"], "left")
-    member = member.select("entry", met["doc_id"], "n_shingles", "sketch", "wide", F.coalesce("component", met["doc_id"]).alias("component"))
+    member = met.join(groups, F.col("doc_id") == F.col("id"), "left").select("entry", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     divided = member.groupBy("entry").agg(F.min("component").alias("c"), F.max("component").alias("d")).filter("c < d").select("entry")
-    open_ = written(member.join(divided, "entry", "left_semi"), "similar-open")
+    open_ = written(member.join(divided, "entry", "left_semi").join(light, "doc_id"), "similar-open")
     apart = (F.col("a.entry") == F.col("b.entry")) & (F.col("a.doc_id") < F.col("b.doc_id")) & (F.col("a.component") != F.col("b.component"))
     rest = open_.alias("a").join(open_.alias("b"), apart & _may_link(percent)).select(F.col("a.doc_id").alias("u"), F.col("b.doc_id").alias("v")).distinct()
-    links = links.unionByName(_verified(rest, texts, width, percent)).unionByName(copies.select(F.col("first").alias("u"), F.col("doc_id").alias("v")))
+    links = links.unionByName(_verified(_pass_wide(rest, found, percent), texts, width, percent))
+    links = links.unionByName(copies.select(F.col("first").alias("u"), F.col("doc_id").alias("v")))
 
     groups = connected_components(links)
     return profiles.join(groups, F.col("doc_id") == F.col("id"), "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
