@@ -9,24 +9,12 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 200_000
 
 
-# Outcomes of earlier checks, by the plan's semantic hash and the bound; plans over new files hash anew.
-_checked: dict[tuple[int, int], bool] = {}
-
-
 def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast when it has at most ``max_rows`` rows, else leave it to a shuffle join.
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap whatever the table size, and
-    its outcome is remembered for the same plan.
+    The check reads at most ``max_rows + 1`` rows, so it stays cheap whatever the table size.
     """
-    key = (df.semanticHash(), max_rows)
-    small = _checked.get(key)
-    if small is None:
-        small = df.limit(max_rows + 1).count() <= max_rows
-        if len(_checked) > 10_000:
-            _checked.clear()
-        _checked[key] = small
-    return F.broadcast(df) if small else df
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
 def with_agency_name(

@@ -9,11 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ticketlake.store import workspace
+
 
 def consecutive_index(df: DataFrame, key: str, name: str = "row_index", ranges: int | None = None) -> DataFrame:
     """``df`` with ``name``: the 0-based position of each row in ascending ``key`` order (keys unique)."""
     parts = ranges or max(1, df.sparkSession.sparkContext.defaultParallelism)
-    ranged = df.repartitionByRange(parts, key).withColumn("_range", F.spark_partition_id())
+    # Range bounds are sampled anew in every job, so the rows are written with the range they got.
+    folder = workspace(df.sparkSession, "numbering")
+    df.repartitionByRange(parts, key).withColumn("_range", F.spark_partition_id()).write.parquet(folder)
+    ranged = df.sparkSession.read.parquet(folder)
     counts = sorted(ranged.groupBy("_range").count().collect())
     offsets, start = [], 0
     for r, n in counts:

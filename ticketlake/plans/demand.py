@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ticketlake.functions import month_label, parse_date_text
 from ticketlake.operators.chisquare import chi2_p_value
-from ticketlake.operators.dimension import with_agency_name
+from ticketlake.operators.dimension import checked_broadcast, with_agency_name
 from ticketlake.schema import BOROUGH_POPULATIONS, UNSPECIFIED_BOROUGH
 from ticketlake.sources.tables import read_agencies, read_store
 
@@ -39,31 +39,48 @@ def monthly_borough_counts(fact: DataFrame, pops: DataFrame) -> DataFrame:
 
     A borough without a population keeps its raw count as its rate, so the chart still shows it.
     """
-    counts = monthly_counts(fact).join(F.broadcast(pops), "borough", "left")
+    counts = monthly_counts(fact).join(checked_broadcast(pops), "borough", "left")
     rate = F.col("requests") / F.coalesce(F.col("population"), F.lit(1)).cast("double")
     return counts.select("month", "borough", "requests", "population", rate.alias("per_capita"))
 
 
+def _column_names(boroughs: list[str]) -> list[str]:
+    """A column name for each borough: its own, or with ``_2``, ``_3``... where case alone sets it apart
+    from an earlier one or from ``month``."""
+    taken, names = {"month"}, []
+    for borough in boroughs:
+        name, k = borough, 2
+        while name.lower() in taken:
+            name, k = f"{borough}_{k}", k + 1
+        taken.add(name.lower())
+        names.append(name)
+    return names
+
+
 def monthly_per_capita(fact: DataFrame, pops: DataFrame, boroughs: list[str] | None = None) -> DataFrame:
     """Month-by-borough matrix of requests per resident (the chart's data), zero-filled, by month.
 
     Columns are the observed boroughs in ascending order, unless ``boroughs`` names them (which
-    saves the discovery pass).
+    saves the discovery pass). Borough names are matched exactly, whatever characters they hold.
     """
     long = monthly_borough_counts(fact, pops)
     if boroughs is None:
         # Finding the columns and filling them both read the small long form; checkpointing it
         # (to the cluster's checkpoint folder) keeps the fact table to a single scan.
         long = long.checkpoint()
-    pivoted = long.groupBy("month").pivot("borough", boroughs).agg(F.first("per_capita"))
-    value_cols = [c for c in pivoted.columns if c != "month"]
-    return pivoted.fillna(0.0, subset=value_cols).orderBy("month")
+        boroughs = [r[0] for r in long.select("borough").distinct().orderBy("borough").collect()]
+    cells = [
+        F.coalesce(F.max(F.when(F.col("borough") == F.lit(b), F.col("per_capita"))), F.lit(0.0)).alias(name)
+        for b, name in zip(boroughs, _column_names(boroughs))
+    ]
+    months = long.groupBy("month")
+    return (months.agg(*cells) if cells else months.agg(F.count("*")).select("month")).orderBy("month")
 
 
 def requests_per_capita_by_borough(fact: DataFrame, pops: DataFrame) -> DataFrame:
     """Requests per resident for each of the populated boroughs over the whole store, ranked."""
     counts = demand_rows(fact).groupBy("borough").agg(F.count(F.lit(1)).alias("requests"))
-    rows = F.broadcast(pops).join(counts, "borough", "left").select(
+    rows = checked_broadcast(pops).join(counts, "borough", "left").select(
         "borough", F.coalesce(F.col("requests"), F.lit(0)).alias("requests"), "population"
     )
     rows = rows.withColumn("per_capita", F.col("requests") / F.col("population").cast("double"))
@@ -115,7 +132,7 @@ def month_effect_chi_square(fact: DataFrame) -> DataFrame:
 def borough_effect_chi_square(fact: DataFrame, pops: DataFrame) -> DataFrame:
     """Test of borough counts against population shares, with the borough that stands out per capita."""
     counts = demand_rows(fact).groupBy("borough").agg(F.count(F.lit(1)).alias("o"))
-    rows = F.broadcast(pops).join(counts, "borough", "left").select(
+    rows = checked_broadcast(pops).join(counts, "borough", "left").select(
         "borough", F.coalesce(F.col("o"), F.lit(0)).cast("double").alias("o"), F.col("population").cast("double").alias("pop")
     )
     totals = rows.agg(F.sum("o").alias("big_n"), F.sum("pop").alias("all_pop"))

@@ -165,8 +165,13 @@ def load_counts(
 
 
 def status_changes(staged: DataFrame, store: DataFrame) -> DataFrame:
-    """Counts of (stored status, staged status) pairs over staged rows whose key is stored."""
-    old = store.select("unique_key", F.col("status").alias("old_status")).where(F.col("unique_key").isNotNull())
+    """Counts of (stored status, staged status) pairs over staged rows whose key is stored.
+
+    Each staged row counts once. Where stored copies of a key disagree, the first status in text order
+    stands for them, NULL only if none has one.
+    """
+    stored = store.where(F.col("unique_key").isNotNull())
+    old = stored.groupBy("unique_key").agg(F.min("status").alias("old_status"))
     new = staged.select("unique_key", F.col("status").alias("new_status")).where(F.col("unique_key").isNotNull())
     return new.join(old, "unique_key").groupBy("old_status", "new_status").agg(F.count(F.lit(1)).alias("changes"))
 

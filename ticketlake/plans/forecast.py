@@ -1,10 +1,11 @@
 """Next-month demand per borough from the monthly borough counts.
 
-The month holding the latest created request is still in progress, so the history ends with the
-month before it and the forecast is for that month. Each borough's trailing twelve complete months
-(missing months count as zero) get a least-squares line, and the line's value one month on is the
-forecast, floored at zero. The fit uses Spark's regression aggregates, so each borough's history
-collapses to a few sums inside one aggregation.
+The history runs from the first to the last regular month, and the forecast is for the month after it.
+A month is regular if it has at least a hundredth of the busiest month's requests, so a few misdated
+requests neither stretch the history nor move the target. Each borough's months (missing ones count as
+zero) get a least-squares line, and the line's value one month on is the forecast, floored at zero. The
+fit uses Spark's regression aggregates, so each borough's history collapses to a few sums inside one
+aggregation.
 """
 
 from __future__ import annotations
@@ -12,12 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlake.functions import parse_date_text
 from ticketlake.plans.demand import demand_rows
 from ticketlake.sources.tables import read_store
 
-# Complete months of history each borough's trend line is fitted to.
-HISTORY_MONTHS = 12
+# Share of the busiest month's requests that makes a month part of the history.
+REGULAR_SHARE = 0.01
 
 
 def _month_index(month_text):
@@ -25,16 +25,17 @@ def _month_index(month_text):
     return F.substring(month_text, 1, 4).cast("int") * 12 + F.substring(month_text, 6, 2).cast("int") - 1
 
 
-def monthly_volume_forecast(fact: DataFrame, history: int = HISTORY_MONTHS) -> DataFrame:
+def monthly_volume_forecast(fact: DataFrame) -> DataFrame:
     """Per borough: the forecast month, forecast count, fitted trend per month and the history used."""
     rows = demand_rows(fact)
     counts = rows.groupBy("month", "borough").agg(F.count(F.lit(1)).alias("requests"))
-    latest = fact.agg(F.max(parse_date_text("created_date"))).scalar()
-    target = (F.year(latest) * 12 + F.month(latest) - 1)
+    months = rows.groupBy(_month_index(F.col("month")).alias("m")).agg(F.count(F.lit(1)).alias("n"))
+    regular = months.where(F.col("n") >= REGULAR_SHARE * months.agg(F.max("n")).scalar())
+    first, target = regular.agg(F.min("m")).scalar(), regular.agg(F.max("m") + 1).scalar()
     boroughs = counts.select("borough").distinct()
     # One row per borough and history month, generated per borough (no join of two tables).
     grid = boroughs.select(
-        "borough", F.explode(F.sequence(target - F.lit(history), target - F.lit(1))).alias("m")
+        "borough", F.explode(F.sequence(first, target - F.lit(1))).alias("m")
     )
     indexed = counts.select("borough", _month_index(F.col("month")).alias("m"), "requests")
     series = grid.join(indexed, ["borough", "m"], "left").select(

@@ -1,6 +1,6 @@
 """Expected days to close a new request, learned from closed requests with Spark ML.
 
-Training rows are requests of a named agency whose created and closed dates parse, with a
+Training rows are closed requests of a named agency whose created and closed dates parse, with a
 non-negative duration (the time-to-close candidates, before any trim). Features are the agency,
 complaint type and borough (one-hot encoded, unseen values kept in their own slot) and the
 created hour, weekday and month. The model is a regularised linear regression on
@@ -39,7 +39,8 @@ def model_features(rows: DataFrame) -> DataFrame:
 def training_rows(fact: DataFrame, agencies: DataFrame) -> DataFrame:
     """Closed requests with a non-negative duration and a named agency, with their label."""
     days = days_between(parse_date_text("created_date"), parse_date_text("closed_date"))
-    rows = fact.select(*CATEGORICAL, "created_date", days.alias("days_to_close")).where(F.col("days_to_close") >= 0)
+    closed = fact.where(F.col("status") == "Closed")
+    rows = closed.select(*CATEGORICAL, "created_date", days.alias("days_to_close")).where(F.col("days_to_close") >= 0)
     named = with_named_agency(rows, agencies).drop("agency_name")
     return model_features(named).withColumn("label", F.log1p("days_to_close"))
 

@@ -7,17 +7,13 @@ other value exactly as fetched (no trimming, no case change, leading zeros kept,
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketlake.schema import MISSING_VALUE_TOKENS, NUMERIC_COLUMNS, SOURCE_COLUMNS
-from ticketlake.sources.tables import read_feed
 
 # A coordinate text converts when it is a plain decimal number (optionally with an exponent).
-DECIMAL_NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
-
-# Columns that locate a fetched row: run, landed page and position within the page.
-POSITION_COLUMNS: tuple[str, ...] = ("page", "pos")
+DECIMAL_NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
 
 def _missing_to_null(c: Column) -> Column:
@@ -55,16 +51,3 @@ def conform_source_columns(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFra
 def conform_feed(feed: DataFrame) -> DataFrame:
     """One typed row per fetched row (repeated landings kept): page, pos, run_no, 41 source columns."""
     return conform_source_columns(feed, keep=("page", "pos", "run_no"))
-
-
-def distinct_positions(feed: DataFrame) -> DataFrame:
-    """Count each landed position once: rows with equal (page, pos) are exact copies."""
-    return feed.dropDuplicates(list(POSITION_COLUMNS))
-
-
-def read_feed_run(spark: SparkSession, root: str, run_no: int | None = None) -> DataFrame:
-    """Conformed fetched rows of one run (or all runs), repeated landings included."""
-    feed = read_feed(spark, root)
-    if run_no is not None:
-        feed = feed.where(F.col("run_no") == F.lit(run_no))
-    return conform_feed(feed)
