@@ -18,7 +18,7 @@ UNUSUAL = re.compile("[ \\n][ \\n]|[\\t\\x0b-\\r\\x85\\xa0\\u1680\\u2000-\\u200a
 MARK = "\0"
 CLOSING = (".", ",")
 # Parts that a process remembers, about 200 bytes each.
-MOST_KNOWN = 500_000
+MOST_KNOWN = 1_200_000
 
 
 def parts_of(text: str) -> list[str]:
