@@ -18,7 +18,7 @@ UNUSUAL = re.compile("[ \\n][ \\n]|[\\t\\x0b-\\r\\x85\\xa0\\u1680\\u2000-\\u200a
 MARK = "\0"
 CLOSING = (".", ",")
 # Parts that a process remembers, about 200 bytes each.
-MOST_KNOWN = 1_200_000
+MOST_KNOWN = 800_000
 
 
 def parts_of(text: str) -> list[str]:
@@ -83,7 +83,8 @@ class TextEncoder:
         if len(known) < MOST_KNOWN:
             known.update(new)
             return [b"".join(map(known.__getitem__, parts)) for parts in cut]
-        return [b"".join([known[p] if p in known else new[p] for p in parts]) for parts in cut]
+        new[""] = b""
+        return [b"".join([known.get(p) or new[p] for p in parts]) for parts in cut]
 
 
 @functools.lru_cache(maxsize=2)
