@@ -6,6 +6,7 @@ import importlib
 
 MODULES = (
     "ticketlake.plans.audits",
+    "ticketlake.plans.backlog",
     "ticketlake.plans.durations",
     "ticketlake.plans.demand",
     "ticketlake.plans.lookups",

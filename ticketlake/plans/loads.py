@@ -33,8 +33,9 @@ from ticketlake.plans.audits import agency_totals
 from ticketlake.plans.feed import DEFAULT_RUN, fetch_day, first_load_window, mark_condition, stage
 from ticketlake.plans.lookups import high_water_marks
 from ticketlake.schema import AGENCY_SCHEMA, FACT_COLUMNS, FACT_SCHEMA
+from ticketlake.sources.csv_pages import page_records, quarantine
 from ticketlake.sources.feed import conform_feed
-from ticketlake.sources.tables import read_feed
+from ticketlake.sources.tables import read_feed, read_pages
 from ticketlake.store import Snapshot, SnapshotStore, workspace
 
 # Steps of a load in order; ``stop_before`` names one to interrupt a load there.
@@ -203,6 +204,21 @@ def incremental_load_job(spark: SparkSession, root: str, run_no: int = DEFAULT_R
     return store.read("fact")
 
 
+def load_landed_pages_job(spark: SparkSession, root: str) -> DataFrame:
+    """Load all valid landed pages into the dataset's store as one batch; returns the committed fact table.
+
+    Invalid pages are written to a quarantine table with their reason and don't end the read.
+    """
+    store = SnapshotStore(spark, workspace(spark, "landed-pages"))
+    adopt_dataset(spark, store, root)
+    pages = read_pages(spark, root)
+    quarantine(pages).write.mode("errorifexists").parquet(workspace(spark, "page-quarantine"))
+    rows = page_records(pages).withColumnRenamed("page_id", "page").withColumn("run_no", F.lit(DEFAULT_RUN))
+    latest = pages.agg(F.max("fetched_at")).first()[0]
+    run_load(store, rows, first_load_window(latest.date() if latest else dt.date.today()))
+    return store.read("fact")
+
+
 def upsert_requests_job(spark: SparkSession, root: str, run_no: int = DEFAULT_RUN) -> DataFrame:
     """Merge one run into the dataset's fact table by key without the mark filter; commits a new version."""
     store = SnapshotStore(spark, workspace(spark, "upsert-requests"))
