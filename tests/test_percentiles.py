@@ -1,4 +1,4 @@
-"""Exact percentiles match NumPy's linear interpolation on both execution paths."""
+"""Exact percentiles match NumPy's linear interpolation."""
 
 from __future__ import annotations
 
@@ -21,12 +21,12 @@ def _rows():
     return rows
 
 
-@pytest.mark.parametrize("limit,accuracy", [(2_000_000, 10_000), (0, 10_000), (0, 50)])
-def test_grouped_percentiles_match_numpy(spark, limit, accuracy):
+@pytest.mark.parametrize("accuracy", [10_000, 50])
+def test_grouped_percentiles_match_numpy(spark, accuracy):
     rows = _rows()
     df = spark.createDataFrame(rows, "g string, v double")
     probs = [0.025, 0.5, 0.975, 0.9999]
-    got = exact_percentiles(df, "v", probs, ["g"], accuracy=accuracy, in_memory_limit=limit).collect()
+    got = exact_percentiles(df, "v", probs, ["g"], accuracy=accuracy).collect()
     by_group: dict = {}
     for g, v in rows:
         if v is not None:
@@ -38,12 +38,11 @@ def test_grouped_percentiles_match_numpy(spark, limit, accuracy):
         assert r["value"] == pytest.approx(float(np.percentile(values, r["p"] * 100)), rel=1e-12, abs=1e-12)
 
 
-@pytest.mark.parametrize("limit", [2_000_000, 0])
-def test_global_cutoff(spark, limit):
+def test_global_cutoff(spark):
     rows = _rows()
     df = spark.createDataFrame(rows, "g string, v double")
     values = [v for _, v in rows if v is not None]
-    got = exact_percentiles(df, "v", [0.9999], in_memory_limit=limit).collect()
+    got = exact_percentiles(df, "v", [0.9999]).collect()
     assert got[0]["value"] == pytest.approx(float(np.percentile(values, 99.99)), rel=1e-12)
     cut = percentile_cutoff(df, "v", 0.9999).first()
     assert cut["n"] == len(values)

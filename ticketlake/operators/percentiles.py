@@ -7,7 +7,6 @@ counts the values below the bracket and collapses the values inside it to (value
 a window over those few distinct values per group then finds the exact order statistics. If the
 sketch's bracket ever misses a rank, that group is recomputed without a bracket, so the result is
 always exact; with adaptive execution the extra pass runs over nothing when no group needs it.
-Groups small enough to sort inside one task skip the sketch and are sorted directly.
 """
 
 from __future__ import annotations
@@ -98,52 +97,21 @@ def _buckets(rows: DataFrame) -> DataFrame:
     )
 
 
-# Largest group whose values may be sorted inside one task.
-IN_MEMORY_GROUP_LIMIT = 2_000_000
-
-
 def exact_percentiles(
     df: DataFrame,
     value_col: str,
     probs: Sequence[float],
     group_cols: Sequence[str] = (),
     accuracy: int = DEFAULT_ACCURACY,
-    in_memory_limit: int = IN_MEMORY_GROUP_LIMIT,
 ) -> DataFrame:
     """Exact percentiles of ``value_col`` per group, interpolated at 0-based rank ``p * (n - 1)``.
 
     Returns one row per non-empty group and wanted percentile: the group columns (NULL is a group
-    value), ``p``, ``n`` (count of non-NULL values) and ``value``.
-
-    One small job first measures the largest group. When every group has at most
-    ``in_memory_limit`` values, each group's values are sorted in one task and the two neighbouring
-    ranks read directly; larger groups take the bracketing path, whose memory does not grow with
-    the group. Both paths interpolate as ``lo + (hi - lo) * frac``.
+    value), ``p``, ``n`` (count of non-NULL values) and ``value``. A sketch brackets each percentile,
+    and only values inside the bracket are ranked, so memory does not grow with the group.
     """
     groups = list(group_cols)
     probs = [float(p) for p in probs]
-    values = df.select(*[F.col(g) for g in groups], F.col(value_col).cast("double").alias("_v")).where(
-        F.col("_v").isNotNull()
-    )
-    largest = values.groupBy(*groups).count().agg(F.max("count")).first()[0] or 0
-    if largest <= in_memory_limit:
-        # Every group fits one task: sort its values and read the two neighbouring ranks.
-        sorted_values = values.groupBy(*groups).agg(F.sort_array(F.collect_list("_v")).alias("_s"))
-        n = F.size("_s").cast("long")
-        entries = F.array(*[F.struct(F.lit(p).alias("p")) for p in probs])
-        exploded = sorted_values.where(F.size("_s") > 0).select(*groups, "_s", n.alias("n"), F.inline(entries))
-        rank = F.col("p") * (F.col("n") - 1)
-        r0 = F.floor(rank).cast("long")
-        r1 = F.least(r0 + 1, F.col("n") - 1)
-        value = _lerp(F.element_at("_s", (r0 + 1).cast("int")), F.element_at("_s", (r1 + 1).cast("int")), rank - r0)
-        return exploded.select(*groups, "p", "n", value.alias("value"))
-    return _bracketed_percentiles(values.withColumnRenamed("_v", value_col), value_col, probs, groups, accuracy)
-
-
-def _bracketed_percentiles(
-    df: DataFrame, value_col: str, probs: list[float], groups: list[str], accuracy: int
-) -> DataFrame:
-    """The bracketing path of ``exact_percentiles`` for groups too large for one hash map."""
     margin = 3.0 / accuracy
     bounds = [max(0.0, p - margin) for p in probs] + [min(1.0, p + margin) for p in probs]
     gk = F.struct(*[F.col(g) for g in groups]) if groups else F.struct(F.lit(0).alias("_all"))
