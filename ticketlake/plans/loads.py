@@ -58,6 +58,19 @@ def _prior_tables(store: SnapshotStore, snap: Snapshot | None) -> tuple[DataFram
     return store.read("fact", snap), store.read("agencies", snap)
 
 
+def store_marks(store: SnapshotStore) -> tuple[dt.datetime | None, dt.datetime | None]:
+    """The latest created and resolution-update times of the stored requests; None where there are none.
+
+    Each version keeps the marks of every fact part, so they come from that small table, not from the parts.
+    """
+    snap = store.current()
+    if snap is None:
+        return None, None
+    if "part_marks" in snap.tables:
+        return tuple(combined_marks(store.read("part_marks", snap)).first())
+    return tuple(high_water_marks(store.read("fact", snap)).first())
+
+
 def run_load(
     store: SnapshotStore,
     run_feed: DataFrame,
@@ -77,12 +90,8 @@ def run_load(
     fetched = Observation("fetched")
     rows = conform_feed(run_feed).observe(fetched, F.count(F.lit(1)).alias("fetched"))
     if use_marks:
-        # The two marks are the only values of the fact table the filter needs. Each version keeps
-        # the marks of every fact part, so they come from that small table, not from the parts.
-        if snap is not None and "part_marks" in snap.tables:
-            max_created, max_resolution = combined_marks(store.read("part_marks", snap)).first()
-        else:
-            max_created, max_resolution = high_water_marks(fact).first()
+        # The two marks are the only values of the fact table the filter needs.
+        max_created, max_resolution = store_marks(store)
         cond = mark_condition(ntz_literal(max_created), ntz_literal(max_resolution), window)
     else:
         cond = F.lit(True)
