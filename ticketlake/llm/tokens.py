@@ -28,6 +28,11 @@ def parts_of(text: str) -> list[str]:
     return text.replace("\n", "\0\n").replace(" ", "\0 ").split("\0")
 
 
+def _changed_by_mark(part: str) -> bool:
+    """Whether a mark next to the part could change its ids: blanks at a text's end stay together, for one."""
+    return not part or part[0] == "'" or part.isspace() or MARK in part
+
+
 class TextEncoder:
     """Encodes texts with a tokenizer file of the ``tokenizers`` library, without special tokens.
 
@@ -60,7 +65,7 @@ class TextEncoder:
             ends = {c: self._whole([c])[0] for c in CLOSING}
             return words | {p: (words[w] if w in words else self.known[w]) + ends[p[-1]] for p, w in bare.items()}
         found = {}
-        plain = [p for p in parts if p and p[0] != "'" and MARK not in p]
+        plain = [p for p in parts if not _changed_by_mark(p)]
         for start in range(0, len(plain), 20_000):
             some = plain[start : start + 20_000]
             raw = self._whole([MARK.join(some) + MARK])[0]
@@ -68,7 +73,7 @@ class TextEncoder:
             for part, end in zip(some, np.flatnonzero(np.frombuffer(raw, "<u4") == self.mark).tolist(), strict=True):
                 found[part] = raw[4 * at : 4 * end]
                 at = end + 1
-        rest = [p for p in parts if not p or p[0] == "'" or MARK in p]
+        rest = [p for p in parts if _changed_by_mark(p)]
         return found | dict(zip(rest, self._whole(rest), strict=True))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
