@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from ticketlake.llm import exact_dedup, mixing, near_duplicates, packing, quality_ranking, quality_rules, token_archive, toxicity, url_filter, warc, words
 from ticketlake.llm.components import connected_components
@@ -145,8 +146,9 @@ def test_quality_rules(spark, nothing):
 def test_encoder_equals_the_tokenizer():
     encoder = TextEncoder(TOKENIZER)
     texts = ["'s a  b", "  x", "a\n\n b\t c  ", "it's 's\0 d!!\0", "x\x1c!\x1d y", "a.b, c.,", "<|endoftext|> a", "a  b", "", None, " ", "\r\nq 12 3a", "é’s. ü,"]
-    texts += ["a\n\n", "a.\n\n\n\n", "a\xa0\xa0", "\n\n", "a \n", "b\t\t"]
-    whole = [np.array(encoder.tokenizer.encode(t or "", add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    texts += ["a \n<|endoftext|>\n\n<|endoftext|>", "<|endoftext|>", "<|endoftext|", "a\n\n", "a.\n\n\n\n", "a\xa0\xa0", "\n\n", "a \n", "b\t\t"]
+    plain = Tokenizer.from_file(TOKENIZER)
+    whole = [np.array(plain.encode(t or "", add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
     assert encoder.encode(texts) == whole == encoder.encode(texts)
 
 

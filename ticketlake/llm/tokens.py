@@ -34,8 +34,9 @@ def _changed_by_mark(part: str) -> bool:
 
 
 class TextEncoder:
-    """Encodes texts with a tokenizer file of the ``tokenizers`` library, without special tokens.
+    """Encodes texts with a tokenizer file of the ``tokenizers`` library, adding no special tokens.
 
+    A special token that a text spells out gets its own id, as in any plain call of the tokenizer.
     Byte-level tokenizers take the quick way, part by part; any other encodes whole texts.
     """
 
@@ -44,12 +45,13 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         parts = json.loads(self.tokenizer.to_str())
         split = parts.get("pre_tokenizer") or {}
         mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids
         self.mark = mark[0]
-        alone = len(mark) == 1 and not any(self.tokenizer.id_to_token(self.mark) in t for t in parts["model"]["vocab"] if len(t) > 1)
+        # These are found before a text is cut, so texts that hold one are encoded whole.
+        self.added = [t["content"] for t in parts.get("added_tokens") or []]
+        alone = len(mark) == 1 and not any(MARK in t for t in self.added) and not any(self.tokenizer.id_to_token(self.mark) in t for t in parts["model"]["vocab"] if len(t) > 1)
         self.by_part = alone and split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space") and not parts.get("normalizer")
         self.known: dict[str, bytes] = {}
 
@@ -78,9 +80,14 @@ class TextEncoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; null counts as empty."""
-        if not self.by_part:
-            return self._whole([t or "" for t in texts])
-        cut = [parts_of(t or "") for t in texts]
+        texts = [t or "" for t in texts]
+        quick = [self.by_part and not any(a in t for a in self.added) for t in texts]
+        by_part = iter(self._by_part(list(itertools.compress(texts, quick))))
+        whole = iter(self._whole([t for t, q in zip(texts, quick, strict=True) if not q]))
+        return [next(by_part if q else whole) for q in quick]
+
+    def _by_part(self, texts: list[str]) -> list[bytes]:
+        cut = [parts_of(t) for t in texts]
         known, unknown = self.known, set()
         for parts in cut:
             unknown.update(itertools.filterfalse(known.__contains__, parts))
