@@ -97,6 +97,16 @@ def test_near_duplicates_match_all_pairs(documents, rows, nothing):
     assert near_duplicates.near_duplicate_groups(nothing).count() == 0
 
 
+@pytest.mark.parametrize("percent", [40, 70, 85])
+def test_similar_sets_of_any_sizes_meet_in_the_index(percent):
+    r = np.random.default_rng(3)
+    for size in range(10, 130):
+        large = np.unique(r.integers(0, 2**64, size * 100 // percent, dtype=np.uint64))
+        small = np.sort(r.permutation(large)[:size])
+        entries, owner = near_duplicates.index_entries(np.concatenate([small, large]), np.array([0, size, size + len(large)]), percent)
+        assert np.intersect1d(entries[owner == 0], entries[owner == 1]).size
+
+
 def test_components_of_a_chain_and_a_loop(spark):
     edges = [(k, k + 1) for k in range(100, 140)] + [(7, 8), (8, 9), (9, 7), (3, 3)]
     found = dict(connected_components(spark.createDataFrame(edges, "u long, v long")).collect())

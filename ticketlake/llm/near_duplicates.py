@@ -3,8 +3,8 @@
 Two sets of shingles as similar as asked for differ in few shingles: at most ``h``. All possible
 shingles are dealt by hash into at least ``h + 2`` segments, so similar sets agree on a whole segment,
 and a document is indexed by the hash of what it has in each of its first ``h + 1``. The number of
-segments goes by size: documents fall into size bands and also appear in the next band if a partner
-may be there. A segment with one shingle or none would match by chance far too often. It counts only
+segments goes by size: documents fall into size bands and also appear in each larger band where a
+partner may be. A segment with one shingle or none would match by chance far too often. It counts only
 together with the next one, which may then differ by one shingle (indexed with each one left out); by
 counting differences, similar documents still meet somewhere. Whatever meets is compared in full.
 """
@@ -76,9 +76,10 @@ def index_entries(shingles: np.ndarray, offsets: np.ndarray, percent: int) -> tu
     band = np.floor(np.log(np.maximum(sizes, 1) / BAND_START) / np.log(BAND_RATIO)).astype(np.int64)
     band = np.maximum(band, 0)
     beyond = np.floor(np.log(np.maximum(sizes * 100 // percent, 1) / BAND_START) / np.log(BAND_RATIO)).astype(np.int64)
-    own, owner = _signatures(shingles, offsets, band, percent)
-    upper, upper_owner = _signatures(shingles, offsets, np.where(beyond > band, band + 1, -1), percent)
-    return np.concatenate([own, upper]), np.concatenate([owner, upper_owner])
+    more = np.maximum(beyond - band, 0)
+    found = [_signatures(shingles, offsets, np.where(k <= more, band + k, -1), percent) for k in range(more.max(initial=0) + 1)]
+    entries, owners = zip(*found, strict=True)
+    return np.concatenate(entries), np.concatenate(owners)
 
 
 # 64-bit words of the sketches that rule out most false candidates: two sets differ in at least as many
