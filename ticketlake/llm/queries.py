@@ -8,12 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlake.llm import (
+    collocations,
     exact_dedup,
     mixing,
     near_duplicates,
     packing,
     quality_ranking,
     quality_rules,
+    sharding,
+    target_resampling,
     token_archive,
     toxicity,
     url_filter,
@@ -102,3 +105,28 @@ def page_captures(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """The training sequence of 2048 tokens, and the place in it, of every piece of every document."""
     return packing.pack_documents(_table(spark, folder, "documents"), _tokenizer(), end_id=0, length=2048)
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of two or three words that keep together most, for each language."""
+    return collocations.collocations(_table(spark, folder, "documents"), most_words=3, least=10, covered_percent=50, most=2000)
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words are those of the benchmark."""
+    return target_resampling.draw_by_target(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), most_words=1)
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of every document in eight shards, and its shard if there were nine."""
+    placed = sharding.shard_documents(_table(spark, folder, "documents"), shards=8)
+    text = F.coalesce("row.text", F.lit(""))
+    return placed.select(
+        "row.doc_id",
+        (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.lit("key").alias("law"),
+        "shard",
+        "slot",
+        sharding.jump_shard(F.col("row.doc_id"), 9).alias("grown_shard"),
+    )
