@@ -1,17 +1,17 @@
-"""Phrases whose words keep together, mined set by set from sorted occurrence relations.
+"""Phrases whose words keep together, mined length by length from sorted occurrence relations.
 
-An occurrence relation lists the phrases of one length in the order of piece and position. The relation
-of the next length comes from a merge join with the words at the adjacent position; its phrases are
-counted, and only occurrences of frequent ones go on to the next join.
+An occurrence relation lists the phrases of one length in the order of piece and position. A merge join of
+neighbouring positions gives the relation of the next length. Its phrases are counted, and only occurrences
+of frequent ones go on: the others are dropped before the next join.
 
-Relations are stored in blocks of a few megabytes of text. A block is a column of items in order of
-position, with an empty place between pieces, so the merge join inside it is one pass over two columns.
-What blocks have in common goes through Spark: each sends its distinct phrases with their counts, and gets
-back those that are frequent over all blocks.
+The words' relation is stored in blocks of a few megabytes of text, as a column of items in order of
+position with an empty place between pieces. So each join is one pass inside a block, and only a block's
+distinct phrases and their counts are shuffled.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +25,9 @@ from ticketlake.llm.storage import written
 
 # Bytes of text in a block.
 BLOCK_BYTES = 8 << 20
+# Bits in the table that tells which phrases are frequent (8 MB). With very many of them it also lets
+# others pass, which are then dropped by their counts.
+TABLE_BITS = 26
 NONE = -1
 
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -33,7 +36,6 @@ _ENDS_PIECE = np.isin(np.arange(256), [*b".,;:!?", *range(0x0A, 0x0E)])
 _ENDS_WORD = _ENDS_PIECE | np.isin(np.arange(256), [0x20, 0x09])
 
 BLOCK = "lang string, total long, words array<string>, counts array<long>, items array<int>"
-LONGER = "block long, words array<int>, word_ids array<long>, items array<int>, first array<long>, last array<long>, counts array<long>"
 
 
 def _list(values) -> pa.Array:
@@ -72,44 +74,78 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _lengthened(length: int, final: bool):
-    """A function that joins a block's occurrences of ``length`` words with the word after each.
+def _phrase_hashes(ids: list[np.ndarray]) -> np.ndarray:
+    """A bit of the table of frequent phrases for each phrase, given as one array for each of its words."""
+    hashes = np.zeros(len(ids[0]), np.uint64)
+    for word in ids:
+        hashes = words.mixed(hashes + word.view(np.uint64))
+    return hashes >> np.uint64(64 - TABLE_BITS)
 
-    Its second argument names the frequent phrases of the block: their number there and everywhere.
-    """
 
-    def lengthen(block: pa.Table, frequent: pa.Table) -> pa.Table:
-        if not block.num_rows:
-            return _longer(0, *[np.zeros(0, np.int64)] * 6).slice(0, 0)
-        items = block["items"].combine_chunks().values.to_numpy()
-        ids = np.full(max(items.max(initial=NONE), 0) + 1, NONE, np.int64)
-        ids[frequent["code"].to_numpy()] = frequent["id"].to_numpy()
-        alive = (items != NONE) & (ids[items] != NONE)
-        if length == 1:
-            following, word_ids = np.where(alive, items, NONE), ids
-        else:
-            following, word_ids = (block[c].combine_chunks().values.to_numpy() for c in ("words", "word_ids"))
-        at = np.flatnonzero(alive[:-length] & (following[length:] != NONE))
-        pairs, item, counts = np.unique(items[at].astype(np.int64) * len(word_ids) + following[at + length], return_inverse=True, return_counts=True)
-        first, last = ids[pairs // len(word_ids)], word_ids[pairs % len(word_ids)]
-        if final:
-            following, word_ids, longer = following[:0], word_ids[:0], items[:0]
-        else:
-            longer = np.full(len(items), NONE, np.int32)
-            longer[at] = item
-        return _longer(block["block"][0].as_py(), following, word_ids, longer, first, last, counts)
+def _set(table: np.ndarray, ids: list[np.ndarray]) -> np.ndarray:
+    """Whether the bit of each phrase is set."""
+    bits = _phrase_hashes(ids)
+    return (table[bits >> np.uint64(6)] >> (bits & np.uint64(63))) & np.uint64(1) == 1
+
 
-    return lengthen
+def _frequent_table(phrases: DataFrame, columns: list[str]) -> np.ndarray:
+    """The table with the bits of all ``phrases``; at most 2 ** (TABLE_BITS - 6) rows reach the driver."""
 
+    def bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(_phrase_hashes([batch[c].to_numpy() for c in columns]).view(np.int64))], names=["bit"])
 
-def _longer(block: int, following, word_ids, items, first, last, counts) -> pa.Table:
-    columns = [following.astype(np.int32), word_ids, items.astype(np.int32), first, last, counts]
-    return pa.Table.from_arrays([pa.array([block]), *map(_list, columns)], names=["block", "words", "word_ids", "items", "first", "last", "counts"])
+    found = phrases.select(columns).mapInArrow(bits, "bit long").selectExpr("bit div 64 AS at", "shiftleft(1L, cast(bit % 64 AS int)) AS ones")
+    rows = found.groupBy("at").agg(F.bit_or("ones").alias("ones")).toArrow()
+    table = np.zeros(1 << (TABLE_BITS - 6), np.int64)
+    table[rows["at"].to_numpy()] = rows["ones"].to_numpy()
+    return table.view(np.uint64)
 
 
-def _numbered(phrases: DataFrame, name: str) -> DataFrame:
-    """Frequent phrases with an ``id`` each, written so that the ids last."""
-    return written(phrases.withColumn("id", F.monotonically_increasing_id()), name)
+def joined_occurrences(items: np.ndarray, ids: np.ndarray, frequent: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
+    """The phrases of a block that are one word longer than there are tables in ``frequent``.
+
+    Returns the ids of their words, an array for each word, and how often the block has each phrase.
+    """
+    places = np.flatnonzero(items != NONE)
+    phrase = items[places].astype(np.int64)
+    for length, table in enumerate(frequent, 1):
+        alive = _set(table, [ids[items[places + k]] for k in range(length)])
+        here = np.zeros(len(items) + 1, dtype=bool)
+        here[places[alive]] = True
+        both = alive & here[places + 1]
+        places = places[both]
+        pairs = phrase[both] * len(ids) + items[places + length]
+        _, first, phrase, counts = np.unique(pairs, return_index=True, return_inverse=True, return_counts=True)
+    return [ids[items[places[first] + k]] for k in range(len(frequent) + 1)], counts
+
+
+def _longer(tables, columns: list[str]):
+    def longer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(batch.num_rows):
+                items, ids = (batch[c][k].values.to_numpy() for c in ("items", "ids"))
+                found, counts = joined_occurrences(items, ids, tables.value)
+                yield pa.RecordBatch.from_arrays([*map(pa.array, found), pa.array(counts)], names=[*columns, "counts"])
+
+    return longer
+
+
+def _word_id(seed: int, lang, word):
+    return F.xxhash64(lang, word, F.lit(seed))
+
+
+def _frequent_words(blocks: DataFrame, least: int) -> tuple[DataFrame, int]:
+    """Words with ``least`` occurrences or more and their 64-bit ids, and a seed that gives no id twice."""
+    local = blocks.select("lang", F.inline(F.arrays_zip("words", "counts"))).withColumnRenamed("words", "phrase")
+    for seed in itertools.count():
+        # Dealt by id, so that words with the same id are found without another shuffle.
+        dealt = local.withColumn("w0", _word_id(seed, F.col("lang"), F.col("phrase"))).repartition("w0")
+        counted = dealt.groupBy("w0", "lang", "phrase").agg(F.sum("counts").alias("a"))
+        by_id = counted.groupBy("w0").agg(F.first("lang").alias("lang"), F.first("phrase").alias("phrase"), F.sum("a").alias("a"), F.count("*").alias("same"))
+        found = written(by_id.filter((F.col("a") >= least) | (F.col("same") > 1)), "phrases-1")
+        if found.filter("same > 1").isEmpty():
+            return found.drop("same"), seed
 
 
 def frequent_phrases(documents: DataFrame, most_words: int = 3, least: int = 10) -> tuple[DataFrame, DataFrame]:
@@ -118,32 +154,26 @@ def frequent_phrases(documents: DataFrame, most_words: int = 3, least: int = 10)
     Returns lang, phrase, length and a (occurrences within pieces, overlaps included), and each
     language's number of words as lang and n. See ``collocations`` for pieces, words and nulls.
     """
+    context = documents.sparkSession.sparkContext
     texts = documents.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string").alias("text"))
-    blocks = written(texts.mapInArrow(_blocks, BLOCK).withColumn("block", F.monotonically_increasing_id()), "phrase-blocks")
+    blocks = written(texts.mapInArrow(_blocks, BLOCK), "phrase-blocks", "zstd")
     totals = blocks.groupBy("lang").agg(F.sum("total").alias("n"))
-
-    local = blocks.select("block", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("code", "w")).select("block", "lang", "code", "w.*")
-    local = local.withColumnRenamed("words", "phrase")
-    counted = local.groupBy("lang", "phrase").agg(F.sum("counts").alias("a")).filter(F.col("a") >= least)
-    single = level = _numbered(counted, "phrases-1")
-    frequent = local.join(level, ["lang", "phrase"]).select(F.col("block").alias("in_block"), "code", "id")
-    relation, found = blocks.select("block", "items"), [level.withColumn("length", F.lit(1))]
-    last_word = single.select(F.col("id").alias("last"), F.col("phrase").alias("word"))
-    for length in range(1, most_words):
-        joined = relation.groupBy("block").cogroup(frequent.groupBy("in_block")).applyInArrow(_lengthened(length, length + 1 == most_words), LONGER)
-        relation = written(joined, f"phrase-relation-{length + 1}")
-        local = relation.select("block", F.posexplode(F.arrays_zip("first", "last", "counts")).alias("code", "p")).select("block", "code", "p.*")
-        counted = local.groupBy("first", "last").agg(F.sum("counts").alias("a")).filter(F.col("a") >= least)
-        shorter = level.select(F.col("id").alias("first"), "lang", "phrase")
-        named = counted.join(shorter, "first").join(last_word, "last").withColumn("phrase", F.concat_ws(" ", "phrase", "word")).drop("word")
-        level = _numbered(named, f"phrases-{length + 1}")
-        frequent = local.join(level.select("first", "last", "id"), ["first", "last"]).select(F.col("block").alias("in_block"), "code", "id")
-        relation = relation.select("block", "words", "word_ids", "items")
-        found.append(level.select("lang", "phrase", "a", "id", F.lit(length + 1).alias("length")))
-    phrases = found[0]
-    for more in found[1:]:
-        phrases = phrases.unionByName(more)
-    return phrases.drop("id"), totals
+    single, seed = _frequent_words(blocks, least)
+    relation = blocks.select("items", F.transform("words", lambda word: _word_id(seed, F.col("lang"), word)).alias("ids"))
+
+    level, tables = single, []
+    phrases = single.select("lang", "phrase", F.lit(1).alias("length"), "a")
+    for length in range(2, most_words + 1):
+        tables.append(_frequent_table(level, [f"w{k}" for k in range(length - 1)]))
+        columns = [f"w{k}" for k in range(length)]
+        longer = relation.mapInArrow(_longer(context.broadcast(tables), columns), ", ".join(f"{c} long" for c in [*columns, "counts"]))
+        counted = longer.groupBy(columns).agg(F.sum("counts").alias("a")).filter(F.col("a") >= least)
+        shorter = level.select(*columns[:-1], "lang", "phrase")
+        last = single.select(F.col("w0").alias(columns[-1]), F.col("phrase").alias("_word"))
+        named = counted.join(shorter, columns[:-1]).join(last, columns[-1]).withColumn("phrase", F.concat_ws(" ", "phrase", "_word"))
+        level = written(named.drop("_word"), f"phrases-{length}")
+        phrases = phrases.unionByName(level.select("lang", "phrase", F.lit(length).alias("length"), "a"))
+    return phrases, totals
 
 
 def _part(start, length):
