@@ -194,6 +194,26 @@ def test_packing_keeps_every_token_once(documents, rows, nothing):
     assert packing.pack_documents(nothing, TOKENIZER).count() == 0
 
 
+def test_long_documents_leave_packing_groups_small(spark, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP_PIECES", 20)
+    documents = spark.createDataFrame([(i, "a " * (20_000 if i % 40 == 0 else 9)) for i in range(200)], "doc_id long, text string")
+    packed = packing.pack_documents(documents, TOKENIZER, length=64).toPandas()
+    full = packed[packed["length"] == 64]
+    assert len(full) > 1500 and full["sequence_id"].is_unique and (full["sequence_id"] < 0).all()
+    rest = packed[packed["length"] < 64]
+    assert (rest["sequence_id"] >= 0).all() and (rest["sequence_id"] // 2**32).value_counts().max() < 60
+
+
+def test_encoder_equals_the_tokenizer_on_any_mixture():
+    r, plain = random.Random(1), Tokenizer.from_file(TOKENIZER)
+    some = ["a", "B", " ", "  ", "\n", "\n\n", "\t", "\xa0", "\u2009", "\u3000", "é", "à", "’s", "'s", "'t", "12", "½", "!", "%%", "_", "—", "”", "€", "\x85", "\x1c", "\0", "漢", "word", "don't", '"', "(", "ǅ", "ª", " \r\n"]
+    texts = ["".join(r.choices(some, k=r.randrange(14))) for _ in range(30_000)]
+    encoder = TextEncoder(TOKENIZER)
+    for start in range(0, len(texts), 10):
+        batch = texts[start : start + 10]
+        assert encoder.encode(batch) == [np.array(e.ids, "<u4").tobytes() for e in plain.encode_batch(batch, add_special_tokens=False)]
+
+
 def test_best_fit_respects_every_capacity():
     lengths = np.random.default_rng(0).integers(1, 100, 500)
     bins = packing.best_fit(lengths, np.array([200.0, 3.0, 15_000.0]))

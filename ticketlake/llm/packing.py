@@ -102,6 +102,9 @@ def pack_documents(
     capacity = np.array([length, most_documents or length, most_attention or length * length], dtype=np.float64)
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     pieces = written(texts.mapInArrow(_cut(tokenizer, end_id, length), PIECES), "packing-pieces")
-    groups = max(1, pieces.filter(F.col("length") < length).count() // GROUP_PIECES)
-    dealt = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
-    return dealt.groupBy("group").applyInArrow(_pack(capacity), PIECES + ", sequence_id long, offset long")
+    # Pieces that fill a sequence need no packing; their ids are negative, so they meet no other.
+    full = pieces.filter(F.col("length") == length).select("*", (-1 - F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
+    rest = pieces.filter(F.col("length") < length)
+    groups = rest.count() // GROUP_PIECES + 1
+    dealt = rest.withColumn("group", F.pmod(F.xxhash64("doc_id", "piece", "start", "ids_crc32", F.spark_partition_id()), F.lit(groups)))
+    return full.unionByName(dealt.groupBy("group").applyInArrow(_pack(capacity), PIECES + ", sequence_id long, offset long"))

@@ -1,36 +1,60 @@
-"""Token ids of texts, with the words that a task has met before looked up instead of encoded again."""
+"""Token ids of texts, with each distinct part of a batch encoded once and remembered for later batches."""
 
 from __future__ import annotations
 
+import array
 import functools
 import itertools
 import json
 import os
 import re
+import string
 
 import numpy as np
+import pyarrow as pa
+
+from ticketlake.llm import words
 
-BLANKS = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-# Byte-level tokenizers never join a character with blanks after it, so these parts stand alone.
-PARTS = re.compile(f"[{BLANKS}]*[^{BLANKS}]+|[{BLANKS}]+")
-# Without these a text's parts are what its single spaces and line breaks begin.
-UNUSUAL = re.compile("[ \\n][ \\n]|[\\t\\x0b-\\r\\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]")
-MARK = "\0"
-CLOSING = (".", ",")
 # Parts that a process remembers, about 200 bytes each.
 MOST_KNOWN = 800_000
 
+_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_MARK = np.isin(np.arange(256), list(string.punctuation.encode()))
+_BLANK = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
+# Last bytes of the blanks beyond ASCII, and first bytes of those that take three.
+_ENDS_WIDE_BLANK = np.isin(np.arange(256), [*range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF])
+_BEGINS_WIDE = np.isin(np.arange(256), [0xE1, 0xE2, 0xE3])
+# A Latin word with a blank before it and marks after it: the word and the marks are encoded apart. An
+# apostrophe is no mark here, as it may begin an ending such as 's.
+_MARKS = string.punctuation.replace("'", "")
+_PLAIN = re.compile(f"(\n?)( ?[A-Za-zÀ-ÖØ-öø-ɏ]+)([{re.escape(_MARKS)}]*)")
+
+
+def _byte_characters() -> dict[int, str]:
+    """The visible character that stands for each byte in the vocabulary of a byte-level tokenizer."""
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = [b for b in range(256) if b not in visible]
+    return {b: chr(b) for b in visible} | {b: chr(256 + k) for k, b in enumerate(hidden)}
 
-def parts_of(text: str) -> list[str]:
-    """A text cut before its blanks; each part has the same ids alone as in the text."""
-    if MARK in text or UNUSUAL.search(text):
-        return PARTS.findall(text)
-    return text.replace("\n", "\0\n").replace(" ", "\0 ").split("\0")
 
+_CHARACTERS = _byte_characters()
 
-def _changed_by_mark(part: str) -> bool:
-    """Whether a mark next to the part could change its ids: blanks at a text's end stay together, for one."""
-    return not part or part[0] == "'" or part.isspace() or MARK in part
+
+def part_starts(raw: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where the parts of texts begin: at each text, at most runs of blanks, and at marks after a letter.
+
+    Byte-level tokenizers never join a character with blanks after it, so a part has the same ids alone as
+    in its text, and they always cut between a letter and a mark. A run of blanks is not cut, so there is no cut after what may be a blank beyond ASCII.
+    """
+    blank = _BLANK[raw]
+    starts = blank.copy()
+    starts[1:] &= ~blank[:-1]
+    late = np.flatnonzero(starts[2:] & (raw[1:-1] >= 0x80)) + 2
+    wide = (raw[late - 2] == 0xC2) | _BEGINS_WIDE[raw[late - 3]]
+    starts[late[wide & _ENDS_WIDE_BLANK[raw[late - 1]]]] = False
+    starts[1:] |= _LETTER[raw[:-1]] & _MARK[raw[1:]]
+    starts[offsets[:-1][np.diff(offsets) > 0]] = True
+    return np.flatnonzero(starts)
 
 
 class TextEncoder:
@@ -47,36 +71,40 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         parts = json.loads(self.tokenizer.to_str())
         split = parts.get("pre_tokenizer") or {}
-        mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids
-        self.mark = mark[0]
         # These are found before a text is cut, so texts that hold one are encoded whole.
         self.added = [t["content"] for t in parts.get("added_tokens") or []]
-        alone = len(mark) == 1 and not any(MARK in t for t in self.added) and not any(self.tokenizer.id_to_token(self.mark) in t for t in parts["model"]["vocab"] if len(t) > 1)
-        self.by_part = alone and split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space") and not parts.get("normalizer")
+        self.by_part = split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space") and not parts.get("normalizer")
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _ids(self, parts: list[str]) -> dict[str, bytes]:
-        """The ids of each part. Long texts with a mark after each part cost less than a call for each."""
-        # A full stop or comma after a word is a token of its own, so the bare word will do.
-        bare = {p: p[:-1] for p in parts if p[-1:] in CLOSING and p[-2:-1].isalpha()}
-        if bare:
-            words = self._ids([w for w in {*bare.values(), *parts} - bare.keys() if w not in self.known])
-            ends = {c: self._whole([c])[0] for c in CLOSING}
-            return words | {p: (words[w] if w in words else self.known[w]) + ends[p[-1]] for p, w in bare.items()}
-        found = {}
-        plain = [p for p in parts if not _changed_by_mark(p)]
-        for start in range(0, len(plain), 20_000):
-            some = plain[start : start + 20_000]
-            raw = self._whole([MARK.join(some) + MARK])[0]
-            at = 0
-            for part, end in zip(some, np.flatnonzero(np.frombuffer(raw, "<u4") == self.mark).tolist(), strict=True):
-                found[part] = raw[4 * at : 4 * end]
-                at = end + 1
-        rest = [p for p in parts if _changed_by_mark(p)]
-        return found | dict(zip(rest, self._whole(rest), strict=True))
+    def _word(self, word: str) -> bytes:
+        """The ids of a text that the tokenizer doesn't cut before it looks for tokens."""
+        if word not in self.known:
+            # Visible ASCII characters stand for themselves.
+            characters = word.replace(" ", _CHARACTERS[0x20]) if word.isascii() and word != "\n" else word.encode().decode("latin-1").translate(_CHARACTERS)
+            self.known[word] = array.array("I", [t.id for t in self.tokenizer.model.tokenize(characters)]).tobytes()
+        return self.known[word]
+
+    def _ids(self, parts: list[str]) -> list[bytes]:
+        """The ids of each part, which this process remembers while they keep coming."""
+        known, older, others = self.known, self.older, []
+        for part in parts:
+            if part in known:
+                continue
+            if (ids := older.get(part)) is not None:
+                known[part] = ids
+            elif plain := _PLAIN.fullmatch(part):
+                known[part] = b"".join([self._word(w) for w in plain.groups() if w])
+            else:
+                others.append(part)
+        known.update(zip(others, self._whole(others), strict=True))
+        found = [known[part] for part in parts]
+        if len(known) > MOST_KNOWN // 2:
+            self.known, self.older = {}, known
+        return found
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; null counts as empty."""
@@ -87,16 +115,12 @@ class TextEncoder:
         return [next(by_part if q else whole) for q in quick]
 
     def _by_part(self, texts: list[str]) -> list[bytes]:
-        cut = [parts_of(t) for t in texts]
-        known, unknown = self.known, set()
-        for parts in cut:
-            unknown.update(itertools.filterfalse(known.__contains__, parts))
-        new = self._ids(list(unknown))
-        if len(known) < MOST_KNOWN:
-            known.update(new)
-            return [b"".join(map(known.__getitem__, parts)) for parts in cut]
-        new[""] = b""
-        return [b"".join([known.get(p) or new[p] for p in parts]) for parts in cut]
+        raw, offsets = words.text_bytes(pa.array(texts, pa.large_string()))
+        begins = part_starts(raw, offsets)
+        parts = pa.LargeStringArray.from_buffers(len(begins), pa.py_buffer(np.append(begins, len(raw))), pa.py_buffer(raw)).dictionary_encode()
+        distinct = parts.dictionary.to_numpy(zero_copy_only=False).tolist()
+        found = list(map(self._ids(distinct).__getitem__, parts.indices.to_numpy().tolist()))
+        return [b"".join(found[a:b]) for a, b in itertools.pairwise(np.searchsorted(begins, offsets).tolist())]
 
 
 @functools.lru_cache(maxsize=2)
