@@ -68,17 +68,17 @@ def mark_duplicates(
     """
     spark = documents.sparkSession
     best, order = (F.max, F.col("id").desc_nulls_last()) if keep == "max" else (F.min, F.col("id").asc_nulls_last())
-    text = F.coalesce(normalise(F.col(text_column)), F.lit(""))
     keyed = documents.select(
         F.col(id_column).alias("id"),
-        text.alias("text"),
-        F.substring(text, 1, SPLITTER_CHARS).alias("head"),
+        F.substring(F.coalesce(normalise(F.col(text_column)), F.lit("")), 1, SPLITTER_CHARS).alias("head"),
         F.coalesce(F.col(id_column).cast("long"), F.lit(LOWEST)).alias("order_id"),
-        *([F.struct("*").alias("row")] if carry else []),
+        (F.struct("*") if carry else F.struct(F.col(text_column))).alias("row"),
     )
     ranges = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     place, divided = _range_of(_splitters(keyed, ranges))
-    dealt = keyed.select("id", "text", place.alias("range"), divided.alias("divided"), *(["row"] if carry else []))
+    # Each text moves once, as it is; what it is compared by comes after the shuffle.
+    dealt = keyed.select("id", place.alias("range"), divided.alias("divided"), "row").repartition("range")
+    dealt = dealt.withColumn("text", F.coalesce(normalise(F.col("row")[text_column]), F.lit("")))
 
     in_order = Window.partitionBy("range").orderBy("text", order)
     neighbours = dealt.select(
@@ -90,18 +90,15 @@ def mark_duplicates(
     run = Window.partitionBy("range", "run")
     local = written(runs.withColumn("keep_id", best("id").over(run)).withColumn("group_size", F.count("*").over(run)), "dedup-runs")
 
-    across = (
-        local.filter("divided AND starts")
-        .groupBy(F.col("text_sha256").alias("_sha"))
-        .agg(best("keep_id").alias("_keep"), F.sum("group_size").alias("_size"))
-    )
-    merged = local.join(across, F.col("divided") & (F.col("text_sha256") == F.col("_sha")), "left")
-    keep_id = F.when(F.col("_sha").isNotNull(), F.col("_keep")).otherwise(F.col("keep_id"))
+    # Only texts that may lie in several ranges go through a join.
+    parts = local.filter("divided")
+    across = parts.filter("starts").groupBy("text_sha256").agg(best("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"))
+    merged = local.filter("NOT divided").unionByName(parts.drop("keep_id", "group_size").join(across, "text_sha256"))
     return merged.select(
         F.col("id").alias(id_column),
-        keep_id.alias("keep_id"),
-        F.coalesce("_size", "group_size").alias("group_size"),
-        (F.col("starts") & F.col("id").eqNullSafe(keep_id)).alias("kept"),
+        "keep_id",
+        "group_size",
+        (F.col("starts") & F.col("id").eqNullSafe(F.col("keep_id"))).alias("kept"),
         "text_sha256",
         *(["row"] if carry else []),
     )

@@ -83,10 +83,10 @@ def index_entries(shingles: np.ndarray, offsets: np.ndarray, percent: int) -> tu
 
 
 # 64-bit words of the sketches that rule out most false candidates: two sets differ in at least as many
-# shingles as their sketches differ in bits. Sets of LARGE shingles or more have a wide sketch too.
+# shingles as their sketches differ in bits. A sketch can't tell sets apart that are too large for it, so
+# those with more than WORD_SHINGLES for each word of it also have a wide one, which grows with the set.
 SKETCH_WORDS = 8
-WIDE_WORDS = 128
-LARGE = 800
+WORD_SHINGLES = 120
 # The filter for documents to compare in full never grows beyond this many 64-bit words (8 MB).
 MOST_FILTER_WORDS = 1 << 20
 PROFILE = "doc_id long, n_shingles long, set_a long, set_b long, sketch array<long>, wide array<long>"
@@ -108,8 +108,10 @@ def _profile(width: int):
             total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(shingles)])
             other = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words.mixed(shingles))])
             sizes = np.diff(offsets)
-            large = sizes >= LARGE
-            some = _sketches(shingles[np.repeat(large, sizes)], np.concatenate([[0], np.cumsum(sizes[large])]), WIDE_WORDS)
+            wide = [
+                _sketches(shingles[start : start + size], np.array([0, size]), 1 << int((size - 1) // WORD_SHINGLES).bit_length()) if size > WORD_SHINGLES * SKETCH_WORDS else []
+                for start, size in zip(offsets.tolist(), sizes.tolist(), strict=False)
+            ]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch["doc_id"],
@@ -117,7 +119,7 @@ def _profile(width: int):
                     pa.array((total[offsets[1:]] - total[offsets[:-1]]).view(np.int64)),
                     pa.array((other[offsets[1:]] - other[offsets[:-1]]).view(np.int64)),
                     pa.ListArray.from_arrays(np.arange(len(offsets), dtype=np.int32) * SKETCH_WORDS, _sketches(shingles, offsets, SKETCH_WORDS)),
-                    pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(large)]).astype(np.int32) * WIDE_WORDS, some),
+                    pa.array(wide, pa.list_(pa.int64())),
                 ],
                 names=["doc_id", "n_shingles", "set_a", "set_b", "sketch", "wide"],
             )
@@ -144,20 +146,22 @@ def _shingles(width: int):
     return shingles
 
 
+def _narrowed(wide: Column, other: Column) -> Column:
+    """The wide sketch with its halves laid over each other if ``other`` is half as wide."""
+    half = F.floor(F.size(wide) / 2).cast("int")
+    folded = F.transform(F.slice(wide, 1, half), lambda bits, k: bits.bitwiseXOR(F.get(wide, k + half)))
+    return F.when(half == F.size(other), folded).otherwise(wide)
+
+
 def _may_link(percent: int) -> Column:
     """Whether sizes and sketches of the rows a and b allow the similarity."""
     small, large = F.least("a.n_shingles", "b.n_shingles"), F.greatest("a.n_shingles", "b.n_shingles")
+    most = (100 - percent) * (small + large)
     differing = sum((F.bit_count(F.col("a.sketch")[k].bitwiseXOR(F.col("b.sketch")[k])) for k in range(SKETCH_WORDS)), F.lit(0))
-    return (100 * small >= percent * large) & (differing * (100 + percent) <= (100 - percent) * (small + large))
-
-
-def _pass_wide(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
-    """Drop the ``pairs`` (u, v) of large sets that the wide sketches tell apart."""
-    wide = profiles.filter(F.col("n_shingles") >= LARGE).select("doc_id", "n_shingles", "wide")
-    both = pairs.join(wide.alias("a"), F.col("u") == F.col("a.doc_id"), "left").join(wide.alias("b"), F.col("v") == F.col("b.doc_id"), "left")
-    differing = F.aggregate(F.zip_with("a.wide", "b.wide", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, m: n + m)
-    apart = differing * (100 + percent) > (100 - percent) * (F.col("a.n_shingles") + F.col("b.n_shingles"))
-    return both.filter(~F.coalesce(apart, F.lit(False))).select("u", "v")
+    one, other = _narrowed(F.col("a.wide"), F.col("b.wide")), _narrowed(F.col("b.wide"), F.col("a.wide"))
+    # Bits that only one sketch has, as when just one set is large, say nothing.
+    wide = F.aggregate(F.zip_with(one, other, lambda x, y: F.coalesce(F.bit_count(x.bitwiseXOR(y)), F.lit(0))), F.lit(0), lambda n, m: n + m)
+    return (100 * small >= percent * large) & (differing * (100 + percent) <= most) & (wide * (100 + percent) <= most)
 
 
 def _split_by_filter(documents: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -218,12 +222,11 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
     met = entries.select("*", F.min("doc_id").over(bucket).alias("pivot"), F.max("doc_id").over(bucket).alias("last"))
     met = written(met.filter("pivot < last").drop("last").distinct(), "similar-buckets")
     found = written(profiles.join(met.select("doc_id").distinct(), "doc_id", "left_semi"), "similar-sketches")
-    light = found.select("doc_id", "n_shingles", "sketch")
+    light = found.select("doc_id", "n_shingles", "sketch", "wide")
 
     stars = met.filter("pivot <> doc_id").select(F.col("pivot").alias("u"), F.col("doc_id").alias("v")).distinct()
     stars = stars.join(light.alias("a"), F.col("u") == F.col("a.doc_id")).join(light.alias("b"), F.col("v") == F.col("b.doc_id"))
-    stars = _pass_wide(stars.filter(_may_link(percent)).select("u", "v"), found, percent)
-    links = written(_verified(stars, texts, width, percent), "similar-links")
+    links = written(_verified(stars.filter(_may_link(percent)).select("u", "v"), texts, width, percent), "similar-links")
     groups = connected_components(links)
 
     member = met.join(groups, F.col("doc_id") == F.col("id"), "left").select("entry", "doc_id", F.coalesce("component", "doc_id").alias("component"))
@@ -231,7 +234,7 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
     open_ = written(member.join(divided, "entry", "left_semi").join(light, "doc_id"), "similar-open")
     apart = (F.col("a.entry") == F.col("b.entry")) & (F.col("a.doc_id") < F.col("b.doc_id")) & (F.col("a.component") != F.col("b.component"))
     rest = open_.alias("a").join(open_.alias("b"), apart & _may_link(percent)).select(F.col("a.doc_id").alias("u"), F.col("b.doc_id").alias("v")).distinct()
-    links = links.unionByName(_verified(_pass_wide(rest, found, percent), texts, width, percent))
+    links = links.unionByName(_verified(rest, texts, width, percent))
     links = links.unionByName(copies.select(F.col("first").alias("u"), F.col("doc_id").alias("v")))
 
     groups = connected_components(links)
