@@ -15,7 +15,7 @@ from ticketlake.plans.feed import first_load_window
 from ticketlake.plans.lookups import high_water_marks
 from ticketlake.plans.loads import LoadInterrupted, run_load
 from ticketlake.schema import SOURCE_COLUMNS
-from ticketlake.store import SnapshotStore
+from ticketlake.store import SnapshotStore, files_of
 
 # Made-up fetched rows for the test (page, pos, then the columns the reports read).
 RUN_1 = """page,pos,unique_key,created_date,closed_date,agency,agency_name,status,resolution_action_updated_date,borough
@@ -198,29 +198,51 @@ RUN_3 = """page,pos,unique_key,created_date,closed_date,agency,agency_name,statu
 """
 
 
-def test_loads_rewrite_only_parts_holding_staged_keys(spark, two_runs):
+def test_loads_rewrite_only_files_holding_staged_keys(spark, two_runs):
     store, first, window = two_runs
     second = run_load(store, _feed(spark, RUN_2, 2), window)
-    assert second.counts["fact_parts_rewritten"] == 1 and len(second.tables["fact"]) == 1
+    assert second.counts["fact_files_rewritten"] == len(second.replaced["fact"]) >= 1
     new_keys_only = run_load(store, _feed(spark, "page,pos,unique_key,created_date,agency,status\n0,0,11,2025-03-09T00:00:00.000,CCC,Open\n", 3), window)
-    assert new_keys_only.counts["fact_parts_rewritten"] == 0
-    assert new_keys_only.tables["fact"][0] == second.tables["fact"][0] and len(new_keys_only.tables["fact"]) == 2
+    assert new_keys_only.counts["fact_files_rewritten"] == 0 and new_keys_only.replaced == second.replaced
     third = run_load(store, _feed(spark, RUN_3, 4), window)
-    assert third.counts["fact_parts_rewritten"] == 1
+    assert third.counts["fact_files_rewritten"] == 1
     rows = {r["unique_key"]: r for r in store.read("fact").collect()}
     assert len(rows) == 12 and rows["9"]["status"] == "Closed" and rows["11"]["status"] == "Open"
     totals = {r["agency"]: r["total_count_by_agency"] for r in store.read("totals").collect()}
     assert sum(totals.values()) == 12
+    assert SnapshotStore(spark, store.root).read("fact").count() == 12
+
+
+def test_one_changed_key_replaces_one_file_of_many(spark, scratch):
+    keys = spark.range(1000, 3000).select(F.col("id").cast("string").alias("unique_key"))
+    values = [F.lit("2025-01-01T00:00:00.000").alias(c) if c == "created_date" else F.lit(None).cast("string").alias(c) for c in SOURCE_COLUMNS[1:]]
+    feed = keys.select(F.lit(1).cast("long").alias("page"), F.col("unique_key").cast("int").alias("pos"), "unique_key", *values)
+    feed = feed.select("page", "pos", F.lit(1).alias("run_no"), F.lit(dt.datetime(2025, 6, 1)).cast("timestamp_ntz").alias("fetched_at"), *SOURCE_COLUMNS)
+    store, window = SnapshotStore(spark, f"{scratch}/store"), first_load_window(dt.date(2025, 6, 1))
+    merged = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        run_load(store, feed, window)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", merged)
+    before = {r[0] for r in files_of(store.read("fact")).collect()}
+    changed = feed.where("unique_key = '2000'").withColumn("status", F.lit("Closed"))
+    second = run_load(store, changed, window)
+    after = {r[0] for r in files_of(store.read("fact")).collect()}
+    assert len(before) == 8 and len(before - after) == 1 and second.replaced["fact"] == list(before - after)
+    rows = store.read("fact").select("unique_key", "status").collect()
+    assert len(rows) == 2000 and [r["unique_key"] for r in rows if r["status"]] == ["2000"]
+    assert store.read("totals").first()["total_count_by_agency"] == 2000
 
 
 def test_compaction_keeps_rows_and_merges_parts(spark, two_runs):
     store, first, window = two_runs
     run_load(store, _feed(spark, "page,pos,unique_key,created_date,agency,status\n0,0,21,2025-03-09T00:00:00.000,CCC,Open\n", 2), window)
-    run_load(store, _feed(spark, "page,pos,unique_key,created_date,agency,status\n0,0,22,2025-03-10T00:00:00.000,CCC,Open\n", 3), window)
+    run_load(store, _feed(spark, "page,pos,unique_key,created_date,agency,status\n0,0,21,2025-03-10T00:00:00.000,CCC,Closed\n", 3), window)
     before = sorted(map(str, store.read("fact").collect()))
-    assert len(store.current().tables["fact"]) == 3
+    assert len(store.current().tables["fact"]) == 3 and len(store.current().replaced["fact"]) == 1
     snap = store.compact("fact", max_parts=1)
-    assert len(snap.tables["fact"]) == 1 and snap.counts["compacted_parts"] == 3
+    assert len(snap.tables["fact"]) == 1 and snap.counts["compacted_parts"] == 3 and not snap.replaced
     assert sorted(map(str, store.read("fact").collect())) == before
     assert store.compact("fact", max_parts=1) is None
 
@@ -241,18 +263,18 @@ def test_incremental_totals_equal_a_recount(spark, data_dir, scratch):
         assert sorted(map(tuple, store.read("totals").collect()), key=str) == sorted(map(tuple, recount), key=str)
 
 
-def test_marks_come_from_part_marks_and_survive_compaction(spark, two_runs):
+def test_marks_come_from_file_marks_and_survive_compaction(spark, two_runs):
     store, first, window = two_runs
     run_load(store, _feed(spark, RUN_2, 2), window)
     run_load(store, _feed(spark, "page,pos,unique_key,created_date,agency,status\n0,0,31,2025-04-01T00:00:00.000,CCC,Open\n", 3), window)
     snap = store.current()
-    assert "part_marks" in snap.tables
+    assert "file_marks" in snap.tables
     from ticketlake.plans.loads import combined_marks
 
-    assert tuple(combined_marks(store.read("part_marks")).first()) == tuple(high_water_marks(store.read("fact")).first())
+    assert tuple(combined_marks(store.read("file_marks")).first()) == tuple(high_water_marks(store.read("fact")).first())
     store.compact("fact", max_parts=1)
     # The next load sees marks of the compacted table: key 32 is older than the created mark.
     run_load(store, _feed(spark, "page,pos,unique_key,created_date,agency,status\n0,0,32,2025-03-15T00:00:00.000,CCC,Open\n", 4), window)
     keys = {r["unique_key"] for r in store.read("fact").collect()}
     assert "31" in keys and "32" not in keys
-    assert tuple(combined_marks(store.read("part_marks")).first()) == tuple(high_water_marks(store.read("fact")).first())
+    assert tuple(combined_marks(store.read("file_marks")).first()) == tuple(high_water_marks(store.read("fact")).first())

@@ -7,12 +7,11 @@ staging into the fact table by key; upsert the agency dimension; rebuild the per
 the written fact table; then commit all of them with one record. A failure at any step leaves the
 previous version current, and a rerun starts a new attempt from the beginning.
 
-The fact table is a list of parts. A load scans only the key column of the parts to find those
-holding a staged key, rewrites just those parts without the replaced rows, adds the staged rows,
-and carries every other part into the new version by reference. Loads whose updates touch recent
-requests therefore rewrite recent parts only, not the whole table. The per-agency totals move by
-the replaced and added rows, and each version keeps the marks of every part, so neither needs a
-pass over the untouched parts.
+The fact table is clustered by key in many files. A load looks for the staged keys in the key column,
+only where the files' statistics allow them, and writes anew just the files that hold one, without the
+replaced rows and together with the staged ones. All other files belong to the new version as they
+are. The per-agency totals move by the replaced and added rows, and each version keeps the marks of
+every file, so neither needs a pass over the untouched files.
 """
 
 from __future__ import annotations
@@ -20,7 +19,6 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +29,7 @@ from ticketlake.operators.upsert import BROADCAST_BATCH_KEYS, upsert_agencies, u
 from ticketlake.plans import audits, demand, durations
 from ticketlake.plans.audits import agency_totals
 from ticketlake.plans.feed import DEFAULT_RUN, fetch_day, first_load_window, mark_condition, stage
-from ticketlake.plans.lookups import high_water_marks
+from ticketlake.plans.lookups import high_water_marks, mark_columns
 from ticketlake.schema import AGENCY_SCHEMA, FACT_COLUMNS, FACT_SCHEMA
 from ticketlake.sources.csv_pages import page_records, quarantine
 from ticketlake.sources.feed import conform_feed
@@ -61,13 +59,13 @@ def _prior_tables(store: SnapshotStore, snap: Snapshot | None) -> tuple[DataFram
 def store_marks(store: SnapshotStore) -> tuple[dt.datetime | None, dt.datetime | None]:
     """The latest created and resolution-update times of the stored requests; None where there are none.
 
-    Each version keeps the marks of every fact part, so they come from that small table, not from the parts.
+    Each version keeps the marks of every fact file, so they come from that small table, not from the files.
     """
     snap = store.current()
     if snap is None:
         return None, None
-    if "part_marks" in snap.tables:
-        return tuple(combined_marks(store.read("part_marks", snap)).first())
+    if "file_marks" in snap.tables:
+        return tuple(combined_marks(store.read("file_marks", snap)).first())
     return tuple(high_water_marks(store.read("fact", snap)).first())
 
 
@@ -101,57 +99,56 @@ def run_load(
     staging_path = store.write(attempt, "staging", stage(rows, cond, window))
     staged = spark.read.parquet(staging_path)
 
-    # Only fact parts holding a staged key are rewritten; the others carry over by reference.
     _checkpoint("fact", stop_before)
-    parts = snap.tables["fact"] if snap else []
-    touched = parts_holding_keys(spark, parts, staged.select("unique_key"))
-    rewritten = spark.read.parquet(*touched) if touched else spark.createDataFrame([], FACT_SCHEMA)
-    new_part = store.write(attempt, "fact", upsert_by_key(rewritten, staged.select(*FACT_COLUMNS)))
-    fact_parts = [p for p in parts if p not in touched] + [new_part]
+    keys = staged.select("unique_key").where(F.col("unique_key").isNotNull())
+    touched = files_holding_keys(fact, keys) if snap else []
+    in_touched = F.col("_metadata.file_path").isin(touched)
+    rewritten = fact.where(in_touched) if touched else spark.createDataFrame([], FACT_SCHEMA)
+    merged = upsert_by_key(rewritten, staged.select(*FACT_COLUMNS))
+    # Rows without a key are told apart by their dates, so that many of them don't end up in one file.
+    clustered = merged.repartitionByRange("unique_key", "created_date").sortWithinPartitions("unique_key")
+    new_part = store.write(attempt, "fact", clustered)
+    fact_parts = [*(snap.tables["fact"] if snap else []), new_part]
 
     _checkpoint("agencies", stop_before)
     agencies_path = store.write(attempt, "agencies", upsert_agencies(agencies, staged))
 
     _checkpoint("totals", stop_before)
     new_agencies = spark.read.parquet(agencies_path)
-    if snap is not None and "totals" in snap.tables:
-        # Totals move by the rows this load replaced and added; untouched parts are not read.
-        replaced = rewritten.join(staged.select("unique_key").where(F.col("unique_key").isNotNull()), "unique_key", "left_semi")
-        totals = updated_totals(store.read("totals", snap), replaced, staged, new_agencies)
+    if snap is None:
+        totals = agency_totals(spark.read.parquet(new_part), new_agencies)
     else:
-        totals = agency_totals(spark.read.parquet(*fact_parts), new_agencies)
+        # Totals move by the rows this load replaced and added; untouched files are not read.
+        previous = store.read("totals", snap) if "totals" in snap.tables else agency_totals(fact, agencies)
+        totals = updated_totals(previous, rewritten.join(keys, "unique_key", "left_semi"), staged, new_agencies)
     totals_path = store.write(attempt, "totals", totals)
 
-    carried = (
-        store.read("part_marks", snap).where(F.col("part").isin([p for p in parts if p not in touched]))
-        if snap is not None and "part_marks" in snap.tables
-        else part_marks(spark, [p for p in parts if p not in touched])
-    )
-    marks_path = store.write(attempt, "part_marks", carried.unionByName(part_marks(spark, [new_part])))
+    marks = file_marks(spark.read.parquet(new_part))
+    if snap is not None:
+        known = store.read("file_marks", snap) if "file_marks" in snap.tables else file_marks(fact)
+        marks = marks.unionByName(known.where(~F.col("file").isin(touched)) if touched else known)
+    marks_path = store.write(attempt, "file_marks", marks.coalesce(1))
 
     _checkpoint("commit", stop_before)
-    counts = {"fetched": int(fetched.get["fetched"]), "fact_parts_rewritten": len(touched)}
+    counts = {"fetched": int(fetched.get["fetched"]), "fact_files_rewritten": len(touched)}
     tables = {
         "fact": fact_parts,
         "agencies": agencies_path,
         "totals": totals_path,
         "staging": staging_path,
-        "part_marks": marks_path,
+        "file_marks": marks_path,
     }
-    return store.commit(attempt, tables, counts)
+    replaced_files = {"fact": [*(snap.replaced.get("fact", []) if snap else []), *touched]}
+    return store.commit(attempt, tables, counts, replaced_files)
 
 
-def part_marks(spark: SparkSession, parts: list[str]) -> DataFrame:
-    """High-water marks of each fact part: (part, max_created, max_resolution)."""
-    frames = [high_water_marks(spark.read.parquet(p)).select(F.lit(p).alias("part"), "*") for p in parts]
-    if not frames:
-        schema = "part string, max_created timestamp_ntz, max_resolution timestamp_ntz"
-        return spark.createDataFrame([], schema)
-    return reduce(DataFrame.unionByName, frames)
+def file_marks(fact: DataFrame) -> DataFrame:
+    """High-water marks of each file of the fact table: (file, max_created, max_resolution)."""
+    return fact.groupBy(F.col("_metadata.file_path").alias("file")).agg(*mark_columns())
 
 
 def combined_marks(marks: DataFrame) -> DataFrame:
-    """The table-wide marks from per-part marks (a maximum of maxima)."""
+    """The table-wide marks from those of its files (a maximum of maxima)."""
     return marks.agg(F.max("max_created").alias("max_created"), F.max("max_resolution").alias("max_resolution"))
 
 
@@ -171,18 +168,18 @@ def updated_totals(previous: DataFrame, replaced: DataFrame, added: DataFrame, a
     return named.select("agency", "agency_name", F.col("n").cast("double").alias("total_count_by_agency"))
 
 
-def parts_holding_keys(spark: SparkSession, parts: list[str], keys: DataFrame) -> list[str]:
-    """The fact parts that hold at least one of ``keys`` (a ``unique_key`` column).
+def files_holding_keys(fact: DataFrame, keys: DataFrame) -> list[str]:
+    """The files of ``fact`` that hold at least one of ``keys`` (a ``unique_key`` column without nulls).
 
-    Only the key column of each part is scanned; the answer is one small row per touched part.
+    Only the key column is scanned, and only where the files' statistics allow a key between the least and
+    the greatest one. The answer is one small row for each such file.
     """
-    if not parts:
+    least, greatest = keys.agg(F.min("unique_key"), F.max("unique_key")).first()
+    if least is None:
         return []
-    wanted = checked_broadcast(keys.where(F.col("unique_key").isNotNull()).distinct(), BROADCAST_BATCH_KEYS)
-    indexed = [spark.read.parquet(p).select("unique_key", F.lit(i).alias("_part")) for i, p in enumerate(parts)]
-    all_keys = reduce(DataFrame.unionByName, indexed)
-    hits = all_keys.join(wanted, "unique_key", "left_semi").select("_part").distinct().collect()
-    return [parts[r["_part"]] for r in sorted(hits)]
+    wanted = checked_broadcast(keys.distinct(), BROADCAST_BATCH_KEYS)
+    near = fact.where(F.col("unique_key").between(least, greatest)).select("unique_key", F.col("_metadata.file_path").alias("_file"))
+    return sorted(r["_file"] for r in near.join(wanted, "unique_key", "left_semi").select("_file").distinct().collect())
 
 
 def adopt_dataset(spark: SparkSession, store: SnapshotStore, root: str) -> Snapshot:
@@ -192,7 +189,7 @@ def adopt_dataset(spark: SparkSession, store: SnapshotStore, root: str) -> Snaps
     attempt = store.begin()
     totals = agency_totals(spark.read.parquet(fact_path), spark.read.parquet(agencies_path))
     totals_path = store.write(attempt, "totals", totals)
-    # Per-part marks are left to the first load, which takes the marks from the table itself.
+    # Marks by file are left to the first load, which takes the marks from the table itself.
     return store.commit(attempt, {"fact": fact_path, "agencies": agencies_path, "totals": totals_path})
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlake.functions import parse_date_text
@@ -11,15 +11,18 @@ from ticketlake.schema import DATE_COLUMNS, SOURCE_COLUMNS
 from ticketlake.sources.tables import read_agencies, read_store
 
 
+def mark_columns() -> list[Column]:
+    """Aggregates for the latest created and resolution-update times, ``max_created`` and ``max_resolution``."""
+    dates = {"max_created": "created_date", "max_resolution": "resolution_action_updated_date"}
+    return [F.max(parse_date_text(column)).alias(name) for name, column in dates.items()]
+
+
 def high_water_marks(fact: DataFrame) -> DataFrame:
     """Latest parseable created and resolution-update instants; each NULL when none parses.
 
     Text that does not parse is ignored rather than compared as text.
     """
-    return fact.agg(
-        F.max(parse_date_text("created_date")).alias("max_created"),
-        F.max(parse_date_text("resolution_action_updated_date")).alias("max_resolution"),
-    )
+    return fact.agg(*mark_columns())
 
 
 def requests_with_agency_name(fact: DataFrame, agencies: DataFrame) -> DataFrame:

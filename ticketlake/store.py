@@ -7,6 +7,9 @@ the highest committed version; folders of attempts that never committed are neve
 an interrupted load publishes nothing and a restarted one starts a new attempt. One writer at a time
 is assumed.
 
+A version may leave out single files of a folder that an earlier one wrote. So a load that changes few
+requests replaces the files that hold them and refers to all others as they are.
+
 Layout under the store root::
 
     _commits/                 one JSON record per committed version
@@ -31,6 +34,7 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("tables", T.MapType(T.StringType(), T.ArrayType(T.StringType()))),
         T.StructField("counts", T.MapType(T.StringType(), T.LongType())),
         T.StructField("committed_at", T.TimestampNTZType()),
+        T.StructField("replaced", T.MapType(T.StringType(), T.ArrayType(T.StringType()))),
     ]
 )
 
@@ -40,12 +44,13 @@ class Snapshot:
     """One committed version: table name -> its Parquet parts, plus the counts recorded with it.
 
     A table may consist of several parts (folders or files written by different loads); its rows
-    are the union of its parts.
+    are the union of its parts, without the files that ``replaced`` names for it.
     """
 
     version: int
     tables: dict[str, list[str]]
     counts: dict[str, int] = field(default_factory=dict)
+    replaced: dict[str, list[str]] = field(default_factory=dict)
 
     def folder(self) -> str:
         """The attempt folder this version's own tables were written to."""
@@ -114,14 +119,20 @@ class SnapshotStore:
             return None
         r = rows[0]
         tables = {k: list(v) for k, v in (r["tables"] or {}).items()}
-        return Snapshot(int(r["version"]), tables, dict(r["counts"] or {}))
+        replaced = {k: list(v) for k, v in (r["replaced"] or {}).items()}
+        return Snapshot(int(r["version"]), tables, dict(r["counts"] or {}), replaced)
 
     def read(self, table: str, snapshot: Snapshot | None = None) -> DataFrame:
         """A table of ``snapshot`` (default: the current version)."""
         snap = snapshot or self.current()
         if snap is None or table not in snap.tables:
             raise KeyError(f"no committed table {table!r} in {self.root}")
-        return self.spark.read.parquet(*snap.tables[table])
+        return self._rows(snap.tables[table], snap.replaced.get(table))
+
+    def _rows(self, parts: list[str], replaced: list[str] | None) -> DataFrame:
+        """The rows of ``parts`` outside the replaced files, which Spark leaves out when it plans the scan."""
+        rows = self.spark.read.parquet(*parts)
+        return rows.where(~F.col("_metadata.file_path").isin(replaced)) if replaced else rows
 
     def begin(self) -> Attempt:
         """Start an attempt at the next version in a folder no other attempt uses."""
@@ -137,9 +148,16 @@ class SnapshotStore:
         return path
 
     def commit(
-        self, attempt: Attempt, tables: dict[str, str | list[str]], counts: dict[str, int] | None = None
+        self,
+        attempt: Attempt,
+        tables: dict[str, str | list[str]],
+        counts: dict[str, int] | None = None,
+        replaced: dict[str, list[str]] | None = None,
     ) -> Snapshot:
-        """Publish the attempt's tables (a path or a list of parts each) as its version with one log record."""
+        """Publish the attempt's tables (a path or a list of parts each) as its version with one log record.
+
+        ``replaced`` names, for each table, the files of its parts that no longer belong to it.
+        """
         parts = {k: ([v] if isinstance(v, str) else list(v)) for k, v in tables.items()}
         record = (
             attempt.version,
@@ -147,9 +165,10 @@ class SnapshotStore:
             parts,
             {k: int(v) for k, v in (counts or {}).items()},
             dt.datetime.now(),
+            {k: v for k, v in (replaced or {}).items() if v},
         )
         self.spark.createDataFrame([record], COMMIT_SCHEMA).coalesce(1).write.mode("append").json(self._log_path)
-        self._current = Snapshot(attempt.version, parts, dict(record[3]))
+        self._current = Snapshot(attempt.version, parts, dict(record[3]), dict(record[5]))
         return self._current
 
     def adopt(self, tables: dict[str, str | list[str]], counts: dict[str, int] | None = None) -> Snapshot:
@@ -158,23 +177,29 @@ class SnapshotStore:
             raise RuntimeError(f"store {self.root} already has a committed version")
         return self.commit(self.begin(), tables, counts)
 
-    def compact(self, table: str, max_parts: int, derived: tuple[str, ...] = ("part_marks",)) -> Snapshot | None:
+    def compact(self, table: str, max_parts: int, derived: tuple[str, ...] = ("file_marks",)) -> Snapshot | None:
         """Merge the smallest parts of ``table`` so that at most ``max_parts`` remain.
 
         The merged rows are written once as a new part and published with the other tables of
-        the current version unchanged, except the ``derived`` per-part tables, which are left out
-        so that the next load rebuilds them. Nothing happens (and None is returned) when the
-        table already has few enough parts. Part sizes are row counts, read from Parquet footers.
+        the current version unchanged, except the ``derived`` per-file tables, which are left out
+        so that the next load rebuilds them. Replaced files of merged parts are forgotten. Nothing
+        happens (and None is returned) when the table already has few enough parts.
         """
         snap = self.current(refresh=True)
         if snap is None or len(snap.tables.get(table, [])) <= max_parts:
             return None
-        parts = snap.tables[table]
-        sizes = sorted((self.spark.read.parquet(p).count(), p) for p in parts)
+        parts, replaced = snap.tables[table], snap.replaced.get(table, [])
+        sizes = sorted((self._rows([p], replaced).count(), p) for p in parts)
         merge = [p for _, p in sizes[: len(parts) - max_parts + 1]]
         attempt = self.begin()
-        merged = self.write(attempt, table, self.spark.read.parquet(*merge))
+        merged = self.write(attempt, table, self._rows(merge, replaced))
         tables = {k: v for k, v in snap.tables.items() if k not in derived}
         tables[table] = [p for p in parts if p not in merge] + [merged]
-        return self.commit(attempt, tables, {"compacted_parts": len(merge)})
+        gone = {r[0] for r in files_of(self.spark.read.parquet(*merge)).collect()}
+        still = {**snap.replaced, table: [f for f in replaced if f not in gone]}
+        return self.commit(attempt, tables, {"compacted_parts": len(merge)}, still)
+
 
+def files_of(rows: DataFrame) -> DataFrame:
+    """The files that hold ``rows``, which come straight from a scan, as ``file``."""
+    return rows.select(F.col("_metadata.file_path").alias("file")).distinct()
