@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 
+from ticketlake.operators import percentiles
 from ticketlake.operators.percentiles import exact_percentiles, percentile_cutoff
 
 
@@ -21,12 +22,13 @@ def _rows():
     return rows
 
 
-@pytest.mark.parametrize("accuracy", [10_000, 50])
-def test_grouped_percentiles_match_numpy(spark, accuracy):
+@pytest.mark.parametrize("most_sorted", [1_000_000, 100, 1])
+def test_grouped_percentiles_match_numpy(spark, monkeypatch, most_sorted):
+    monkeypatch.setattr(percentiles, "STEPS", 16)
     rows = _rows()
     df = spark.createDataFrame(rows, "g string, v double")
     probs = [0.025, 0.5, 0.975, 0.9999]
-    got = exact_percentiles(df, "v", probs, ["g"], accuracy=accuracy).collect()
+    got = exact_percentiles(df, "v", probs, ["g"], most_sorted=most_sorted).collect()
     by_group: dict = {}
     for g, v in rows:
         if v is not None:
@@ -38,6 +40,13 @@ def test_grouped_percentiles_match_numpy(spark, accuracy):
         assert r["value"] == pytest.approx(float(np.percentile(values, r["p"] * 100)), rel=1e-12, abs=1e-12)
 
 
+def test_values_of_very_different_sizes(spark):
+    values = [-1e300, -1.0, 0.0, 1e-300, 2e-300, 3e-300, 1.0, 1.0 + 2**-52, 1e200] * 3
+    got = exact_percentiles(spark.createDataFrame([(v,) for v in values], "v double"), "v", [0.0, 0.4, 0.5, 1.0], most_sorted=2).collect()
+    for r in got:
+        assert r["value"] == pytest.approx(float(np.percentile(values, r["p"] * 100)), rel=1e-12)
+
+
 def test_global_cutoff(spark):
     rows = _rows()
     df = spark.createDataFrame(rows, "g string, v double")

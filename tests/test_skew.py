@@ -35,7 +35,7 @@ def test_percentiles_with_a_hot_group(spark):
     rnd = random.Random(2)
     rows = [("hot" if i % 3 == 0 else f"g{i % 7}", rnd.expovariate(0.5)) for i in range(9000)]
     df = spark.createDataFrame(rows, "g string, v double").repartition(8)
-    got = exact_percentiles(df, "v", [0.025, 0.975], ["g"], accuracy=1000).collect()
+    got = exact_percentiles(df, "v", [0.025, 0.975], ["g"], most_sorted=1000).collect()
     groups: dict = {}
     for g, v in rows:
         groups.setdefault(g, []).append(v)

@@ -1,12 +1,10 @@
 """Exact percentiles with linear interpolation that scale past one task's memory.
 
-``F.percentile`` keeps every distinct value of a group in one hash map, which does not survive a
-group holding billions of distinct durations. Here an approximate quantile sketch (partially
-aggregated, bounded memory) first brackets each wanted rank; one more partially aggregated pass
-counts the values below the bracket and collapses the values inside it to (value, multiplicity);
-a window over those few distinct values per group then finds the exact order statistics. If the
-sketch's bracket ever misses a rank, that group is recomputed without a bracket, so the result is
-always exact; with adaptive execution the extra pass runs over nothing when no group needs it.
+``F.percentile`` keeps every distinct value of a group in one hash map, which does not survive a group holding
+billions of distinct durations. Here each wanted rank is narrowed down by histograms instead: the values
+between two bounds are counted in equal steps, and the step that holds the rank gives the next bounds. Once
+few enough values lie between them, they are sorted and the rank is read off. Counts combine before the
+shuffle, so no task ever holds more than a histogram or those few values.
 """
 
 from __future__ import annotations
@@ -22,13 +20,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
+from ticketlake.store import written
+
 # Ship this module's code with each task, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Rank accuracy of the bracketing sketch: its rank error is at most n / accuracy.
-DEFAULT_ACCURACY = 100_000
-
-_KEYS = ["_gk", "pi"]
+# Steps of one histogram, and the most values of a group that are sorted to find a rank.
+STEPS = 4096
+MOST_SORTED = 1_000_000
 
 
 def _fma(x: float, y: float, z: float) -> float:
@@ -61,40 +60,35 @@ def _lerp(lo: Column, hi: Column, frac: Column) -> Column:
     return _interpolate(lo, hi, frac)
 
 
-def _pick(buckets: DataFrame, plan: DataFrame) -> DataFrame:
-    """Order statistics r0 and r1 per (group, percentile) from bracketed buckets.
-
-    ``buckets`` has (_gk, pi, zone, value, cnt): zone 0 counts values below the bracket, zone 1
-    holds each distinct value inside it with its multiplicity, zone 2 counts values above it.
-    """
-    below = buckets.where(F.col("zone") == 0).groupBy(*_KEYS).agg(F.sum("cnt").alias("below"))
-    inside = buckets.where(F.col("zone") == 1).select(*_KEYS, "value", "cnt")
-    w = Window.partitionBy(*_KEYS).orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = (
-        inside.join(below, _KEYS, "left")
-        .join(plan.select(*_KEYS, "r0", "r1"), _KEYS, "inner")
-        .withColumn("upto", F.coalesce(F.col("below"), F.lit(0)) + F.sum("cnt").over(w))
-        .withColumn("start", F.col("upto") - F.col("cnt"))
-    )
+def _between(values: DataFrame, ranks: DataFrame) -> DataFrame:
+    """The values inside the bounds of some rank, each once for all ranks with the same bounds."""
+    bounds = ranks.select("_gk", "lo", "hi").distinct()
+    return values.join(bounds, "_gk").where(F.col("value").between(F.col("lo"), F.col("hi")))
 
-    def at(rank: str) -> Column:
-        hit = (F.col("start") <= F.col(rank)) & (F.col(rank) < F.col("upto"))
-        return F.max(F.when(hit, F.col("value")))
 
-    return ranked.groupBy(*_KEYS).agg(at("r0").alias("v0"), at("r1").alias("v1"))
+def _located(counts: DataFrame, ranks: DataFrame, order: str) -> DataFrame:
+    """``ranks`` joined with the row of ``counts`` (number ``cnt``, ascending by ``order``) that holds each.
 
+    ``below`` becomes the number of the group's values that come before that row.
+    """
+    so_far = Window.partitionBy("_gk", "lo").orderBy(order)
+    placed = counts.withColumn("upto", F.sum("cnt").over(so_far)).join(ranks.drop("hi", "inside"), ["_gk", "lo"])
+    first = F.col("below") + F.col("upto") - F.col("cnt")
+    held = placed.where((first <= F.col("rank")) & (F.col("rank") < F.col("below") + F.col("upto")))
+    return held.withColumn("below", first)
 
-def _zone(value: Column, lo: Column, hi: Column) -> Column:
-    return F.when(value < lo, F.lit(0)).when(value > hi, F.lit(2)).otherwise(F.lit(1))
 
+def _narrowed(values: DataFrame, ranks: DataFrame) -> DataFrame:
+    """``ranks`` with the bounds of the histogram step that each lies in.
 
-def _buckets(rows: DataFrame) -> DataFrame:
-    """Collapse (_gk, pi, zone, value) rows; only in-bracket values keep their identity."""
-    return (
-        rows.withColumn("value", F.when(F.col("zone") == 1, F.col("value")))
-        .groupBy(*_KEYS, "zone", "value")
-        .agg(F.count(F.lit(1)).alias("cnt"))
-    )
+    A step's bounds are the least and the greatest value in it. The two bounds before never fall into
+    one step, so every round leaves fewer distinct values.
+    """
+    step = F.floor((F.col("value") - F.col("lo")) / (F.col("hi") - F.col("lo")) * STEPS)
+    counted = _between(values, ranks).groupBy("_gk", "lo", step.alias("step"))
+    steps = counted.agg(F.count(F.lit(1)).alias("cnt"), F.min("value").alias("least"), F.max("value").alias("greatest"))
+    found = _located(steps, ranks, "step")
+    return found.select("_gk", "rank", F.col("least").alias("lo"), F.col("greatest").alias("hi"), "below", F.col("cnt").alias("inside"))
 
 
 def exact_percentiles(
@@ -102,60 +96,43 @@ def exact_percentiles(
     value_col: str,
     probs: Sequence[float],
     group_cols: Sequence[str] = (),
-    accuracy: int = DEFAULT_ACCURACY,
+    most_sorted: int = MOST_SORTED,
 ) -> DataFrame:
     """Exact percentiles of ``value_col`` per group, interpolated at 0-based rank ``p * (n - 1)``.
 
     Returns one row per non-empty group and wanted percentile: the group columns (NULL is a group
-    value), ``p``, ``n`` (count of non-NULL values) and ``value``. A sketch brackets each percentile,
-    and only values inside the bracket are ranked, so memory does not grow with the group.
+    value), ``p``, ``n`` (count of non-NULL values) and ``value``. Values must be finite. A group is sorted in
+    one task only where at most ``most_sorted`` values are left, or copies of a single one.
     """
     groups = list(group_cols)
-    probs = [float(p) for p in probs]
-    margin = 3.0 / accuracy
-    bounds = [max(0.0, p - margin) for p in probs] + [min(1.0, p + margin) for p in probs]
     gk = F.struct(*[F.col(g) for g in groups]) if groups else F.struct(F.lit(0).alias("_all"))
-    base = df.select(gk.alias("_gk"), F.col(value_col).cast("double").alias("value")).where(
-        F.col("value").isNotNull()
-    )
+    values = df.select(gk.alias("_gk"), F.col(value_col).cast("double").alias("value")).where(F.col("value").isNotNull())
+    values = written(values, "percentile-values")
 
-    sketch = base.groupBy("_gk").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("value", F.array(*[F.lit(q) for q in bounds]), accuracy).alias("qs"),
-    )
-    k = len(probs)
-    entries = [
-        F.struct(F.lit(i).alias("pi"), F.lit(p).alias("p"), F.col("qs")[i].alias("lo"), F.col("qs")[k + i].alias("hi"))
-        for i, p in enumerate(probs)
-    ]
+    sizes = values.groupBy("_gk").agg(F.count(F.lit(1)).alias("n"), F.min("value").alias("lo"), F.max("value").alias("hi"))
     rank = F.col("p") * (F.col("n") - 1)
     plan = (
-        sketch.select("_gk", "n", F.inline(F.array(*entries)))
+        sizes.withColumn("p", F.explode(F.array(*[F.lit(float(p)) for p in probs])))
         .withColumn("r0", F.floor(rank).cast("long"))
         .withColumn("r1", F.least(F.col("r0") + 1, F.col("n") - 1))
         .withColumn("frac", rank - F.col("r0"))
     )
-
-    # Pass over the values with each group's bracket attached (the plan has one row per group and
-    # percentile; adaptive execution broadcasts it once its real size is known).
-    bracketed = base.join(plan.select("_gk", "pi", "lo", "hi"), "_gk").select(
-        "_gk", "pi", _zone(F.col("value"), F.col("lo"), F.col("hi")).alias("zone"), "value"
-    )
-    first = _pick(_buckets(bracketed), plan)
-
-    # Groups whose bracket missed a rank are recomputed with every value inside the bracket.
-    missed = plan.select(*_KEYS).join(first.where(F.col("v0").isNotNull() & F.col("v1").isNotNull()), _KEYS, "left_anti")
-    retry_rows = base.join(missed, "_gk").select("_gk", "pi", F.lit(1).alias("zone"), "value")
-    second = _pick(_buckets(retry_rows), plan)
-
-    picked = first.where(F.col("v0").isNotNull() & F.col("v1").isNotNull()).unionByName(second)
-    out = picked.join(plan.select(*_KEYS, "p", "n", "frac"), _KEYS).withColumn(
-        "value", _lerp(F.col("v0"), F.col("v1"), F.col("frac"))
-    )
+    plan = written(plan, "percentile-plan")
+    ranks = plan.select("_gk", F.explode(F.array("r0", "r1")).alias("rank"), "lo", "hi", F.lit(0).cast("long").alias("below"), F.col("n").alias("inside")).distinct()
+    many = (F.col("inside") > most_sorted) & (F.col("lo") < F.col("hi"))
+    while not ranks.where(many).isEmpty():
+        ranks = written(_narrowed(values, ranks.where(many)).unionByName(ranks.where(~many)), "percentile-ranks")
+
+    counts = _between(values, ranks).groupBy("_gk", "lo", "value").agg(F.count(F.lit(1)).alias("cnt"))
+    found = _located(counts, ranks, "value").select("_gk", "rank", "value")
+    picked = plan
+    for name, at in (("r0", "v0"), ("r1", "v1")):
+        picked = picked.join(found.select("_gk", F.col("rank").alias(name), F.col("value").alias(at)), ["_gk", name])
+    out = picked.withColumn("value", _lerp(F.col("v0"), F.col("v1"), F.col("frac")))
     return out.select(*[F.col("_gk")[g].alias(g) for g in groups], "p", "n", "value")
 
 
-def percentile_cutoff(df: DataFrame, value_col: str, p: float, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+def percentile_cutoff(df: DataFrame, value_col: str, p: float, most_sorted: int = MOST_SORTED) -> DataFrame:
     """One row (n, cutoff): the count of non-NULL values and their exact percentile ``p`` (NULL when none)."""
-    exact = exact_percentiles(df, value_col, [p], accuracy=accuracy)
+    exact = exact_percentiles(df, value_col, [p], most_sorted=most_sorted)
     return exact.agg(F.coalesce(F.max("n"), F.lit(0)).alias("n"), F.max("value").alias("cutoff"))

@@ -2,8 +2,9 @@
 
 Candidates are requests of a named agency whose created and closed dates both parse, with
 non-negative duration. The trim drops every candidate at or above the exact 99.99th percentile of
-all candidates (so rows tied at the maximum go). The cutoff comes from the scalable exact
-percentile operator and enters the filter as a scalar subquery, so no detail row reaches the driver.
+all candidates (so rows tied at the maximum go). Reports that trim write the candidates' few columns once,
+as both the cutoff and the statistics read them. The cutoff comes from the scalable exact percentile operator
+and enters the filter as a scalar subquery, so no detail row reaches the driver.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from ticketlake.functions import days_between, parse_date_text, round_half_even
 from ticketlake.operators.dimension import with_named_agency
 from ticketlake.operators.percentiles import exact_percentiles, percentile_cutoff
 from ticketlake.sources.tables import read_agencies, read_store
+from ticketlake.store import written
 
 # Percentile at which the time-to-close report trims long durations.
 TRIM_PERCENTILE = 0.9999
@@ -65,13 +67,13 @@ def trim_cutoff(candidates: DataFrame) -> Column:
 
 def time_to_close(fact: DataFrame, agencies: DataFrame) -> DataFrame:
     """Per agency name: trimmed mean, deviation and count of days to close, ascending by name."""
-    cands = close_candidates(fact, agencies)
+    cands = written(close_candidates(fact, agencies), "close-candidates")
     return duration_stats(cands.where(F.col("days") < trim_cutoff(cands)), ["agency_name"])
 
 
 def time_to_close_by_complaint_type(fact: DataFrame, agencies: DataFrame) -> DataFrame:
     """As time_to_close, after the same single global trim, per agency name and complaint type."""
-    cands = close_candidates(fact, agencies, extra=("complaint_type",))
+    cands = written(close_candidates(fact, agencies, extra=("complaint_type",)), "close-candidates")
     kept = cands.where(F.col("days") < trim_cutoff(cands.select("days")))
     return duration_stats(kept, ["agency_name", "complaint_type"])
 
@@ -83,8 +85,8 @@ def time_to_close_untrimmed(fact: DataFrame, agencies: DataFrame) -> DataFrame:
 
 def days_to_close_cutoff(fact: DataFrame, agencies: DataFrame) -> DataFrame:
     """One row: candidate count, the exact cutoff and how many candidates it drops."""
-    cands = close_candidates(fact, agencies).select("days")
-    cut = percentile_cutoff(cands, "days", TRIM_PERCENTILE)
+    cands = written(close_candidates(fact, agencies).select("days"), "close-candidates")
+    cut = written(percentile_cutoff(cands, "days", TRIM_PERCENTILE), "cutoff")
     cutoff = cut.select("cutoff").scalar()
     dropped = cands.agg(F.count_if(F.col("days") >= cutoff).alias("dropped")).select("dropped").scalar()
     return cut.select("n", "cutoff", dropped.alias("dropped"))

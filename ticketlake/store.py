@@ -78,6 +78,13 @@ def workspace(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/ticketlake/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a fresh folder and read back, for results that several steps read."""
+    folder = workspace(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 class SnapshotStore:
     """Versioned fact, dimension and totals tables under one root folder."""
 
