@@ -12,9 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlake.functions import days_between, parse_date_text, round_half_even
+from ticketlake.functions import days_between, is_not_closed, parse_date_text, round_half_even
 from ticketlake.operators.dimension import with_named_agency
 from ticketlake.operators.percentiles import exact_percentiles, percentile_cutoff
+from ticketlake.operators.survival import survival_quantiles
+from ticketlake.plans.lookups import high_water_marks
 from ticketlake.sources.tables import read_agencies, read_store
 from ticketlake.store import written
 
@@ -111,6 +113,24 @@ def time_to_close_bounds(fact: DataFrame, agencies: DataFrame) -> DataFrame:
     return out.orderBy("agency_name")
 
 
+def time_to_close_with_open(fact: DataFrame, agencies: DataFrame) -> DataFrame:
+    """Per agency name: quartiles of days to close that also count the requests still open.
+
+    An open request has been waiting until the store's latest known time. A quartile is null where too few of
+    the agency's requests have been closed to tell it.
+    """
+    last_seen = high_water_marks(fact).select(F.greatest("max_created", "max_resolution")).scalar()
+    created, closed = parse_date_text("created_date"), parse_date_text("closed_date")
+    is_open = F.col("closed_date").isNull() & is_not_closed("status")
+    rows = fact.select("agency", created.alias("created"), closed.alias("closed"), is_open.alias("open"))
+    rows = rows.where(F.col("created").isNotNull() & ((F.col("closed") >= F.col("created")) | F.col("open")))
+    waited = days_between("created", F.coalesce("closed", last_seen))
+    named = with_named_agency(rows.select("agency", waited.alias("days"), F.col("closed").isNotNull().alias("ended")), agencies)
+    quartiles = survival_quantiles(named, "agency_name", (0.75, 0.5, 0.25))
+    times = [F.col("times")[k].alias(name) for k, name in enumerate(("p25_days", "median_days", "p75_days"))]
+    return quartiles.select("agency_name", F.col("ended").alias("closed"), F.col("waiting").alias("open"), *times)
+
+
 def approx_time_to_close_bounds(fact: DataFrame, agencies: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """time_to_close_bounds from a per-group quantile sketch (rank error at most n / accuracy)."""
     cands = close_candidates(fact, agencies)
@@ -155,5 +175,9 @@ def time_to_close_bounds_job(spark: SparkSession, root: str) -> DataFrame:
     return time_to_close_bounds(*_both(spark, root))
 
 
+def time_to_close_with_open_job(spark: SparkSession, root: str) -> DataFrame:
+    return time_to_close_with_open(*_both(spark, root))
+
+
 def approx_time_to_close_bounds_job(spark: SparkSession, root: str) -> DataFrame:
     return approx_time_to_close_bounds(*_both(spark, root))

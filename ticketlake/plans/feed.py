@@ -38,6 +38,12 @@ def fetch_day(feed: DataFrame, run_no: int) -> dt.date:
     return latest.date() if latest is not None else dt.date.today()
 
 
+def run_days(feed: DataFrame) -> dict[int, dt.date]:
+    """The first day of each run's fetches, in the order of the runs."""
+    days = feed.groupBy("run_no").agg(F.min("fetched_at").cast("date")).orderBy("run_no").collect()
+    return dict(map(tuple, days))
+
+
 def in_window(created_text: Column, window: tuple[dt.datetime, dt.datetime]) -> Column:
     """Parsed created time within the inclusive window; unparseable text never qualifies."""
     lo, hi = window

@@ -75,11 +75,13 @@ def run_load(
     window: tuple[dt.datetime, dt.datetime],
     stop_before: str | None = None,
     use_marks: bool = True,
+    day: dt.date | None = None,
 ) -> Snapshot:
     """Load one run's raw fetched rows into ``store`` and commit a new version.
 
     ``window`` is the first-load window, used when the store has no marks. With ``use_marks``
-    off, every row of the run is merged (the marks are not applied).
+    off, every row of the run is merged (the marks are not applied). With ``day``, the day of the
+    fetch, the names that agencies have after it are kept in the table ``agency_names``.
     """
     spark = store.spark
     snap = store.current()
@@ -138,10 +140,22 @@ def run_load(
         "staging": staging_path,
         "file_marks": marks_path,
     }
+    if day is not None:
+        names, kept = names_after(new_agencies, attempt.version, day), snap.tables.get("agency_names", []) if snap else []
+        if snap is not None and not kept:
+            names = names.unionByName(names_after(agencies, snap.version, None))
+        tables["agency_names"] = [*kept, store.write(attempt, "agency_names", names.coalesce(1))]
+    elif snap is not None and "agency_names" in snap.tables:
+        tables["agency_names"] = snap.tables["agency_names"]
     replaced_files = {"fact": [*(snap.replaced.get("fact", []) if snap else []), *touched]}
     return store.commit(attempt, tables, counts, replaced_files)
 
 
+def names_after(agencies: DataFrame, version: int, day: dt.date | None) -> DataFrame:
+    """The names of a version's agencies with the version and the day since which they hold (None: always)."""
+    return agencies.select("agency", "agency_name", F.lit(version).cast("long").alias("version"), F.lit(day).cast("date").alias("since"))
+
+
 def file_marks(fact: DataFrame) -> DataFrame:
     """High-water marks of each file of the fact table: (file, max_created, max_resolution)."""
     return fact.groupBy(F.col("_metadata.file_path").alias("file")).agg(*mark_columns())
