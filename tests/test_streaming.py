@@ -127,3 +127,11 @@ def test_mark_stream_keeps_state_across_restarts(spark, data_dir, scratch):
     expected = high_water_marks(both).first()
     assert tuple(final) == tuple(expected)
     assert final[0] >= first[0] and final[1] >= first[1]
+
+
+def test_feed_stream_reads_a_partitioned_table(spark, data_dir, scratch):
+    feed = read_feed(spark, f"{data_dir}/odd")
+    feed.write.partitionBy("run_no").parquet(f"{scratch}/request_feed.parquet")
+    seen = []
+    run_to_end(feed_stream(spark, scratch, "request_feed.parquet"), lambda batch, _: seen.extend(batch.select("run_no", "page", "pos").collect()), f"{scratch}/ckpt")
+    assert sorted(map(tuple, seen)) == sorted(map(tuple, feed.select("run_no", "page", "pos").collect()))
