@@ -7,6 +7,8 @@ import importlib
 MODULES = (
     "ticketlake.plans.audits",
     "ticketlake.plans.backlog",
+    "ticketlake.plans.deadlines",
+    "ticketlake.plans.recurrence",
     "ticketlake.plans.durations",
     "ticketlake.plans.demand",
     "ticketlake.plans.lookups",
