@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ticketlake.llm import words
 from ticketlake.llm.components import connected_components
-from ticketlake.llm.storage import written
+from ticketlake.llm.storage import named, written
 from ticketlake.llm.url_filter import bit_table, may_hold
 
 BAND_RATIO = 1.4
@@ -245,4 +245,4 @@ def drop_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80
     """``documents`` with the smallest doc_id of each group of near duplicates; all columns kept."""
     groups = near_duplicate_groups(documents, width, percent)
     dropped = groups.filter("component_id <> doc_id").select("doc_id").distinct()
-    return documents.join(dropped, "doc_id", "left_anti").select(*documents.columns)
+    return documents.join(dropped, "doc_id", "left_anti").select(*map(named, documents.columns))

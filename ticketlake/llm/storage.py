@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from ticketlake.store import workspace
 
@@ -17,3 +18,8 @@ def written(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     folder = workspace(spark, name)
     df.write.option("compression", compression).parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
+
+
+def named(column: str) -> Column:
+    """The column of exactly this name, which may hold dots and backticks."""
+    return F.col("`" + column.replace("`", "``") + "`")

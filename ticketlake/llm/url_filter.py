@@ -15,7 +15,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketlake.llm.storage import written
+from ticketlake.llm.storage import named, written
 
 HASHES = 5
 BITS_PER_KEY = 8
@@ -119,4 +119,4 @@ def judge_urls(pages: DataFrame, rules: DataFrame, unlisted: str = "allow") -> D
     fits = F.filter("_keys", lambda k: lists["allow"].contains(k) | lists["block"].contains(k))
     judged = judged.withColumn("rule", F.get(fits, F.lit(0)))
     verdict = F.when(F.col("rule").isNull(), F.lit(unlisted)).when(lists["allow"].contains(F.col("rule")), "allow").otherwise("block")
-    return judged.withColumn("verdict", verdict).select(*[F.col(c) for c in pages.columns if c not in ("host", "path", "rule", "verdict")], "host", "path", "rule", "verdict")
+    return judged.withColumn("verdict", verdict).select(*[named(c) for c in pages.columns if c not in ("host", "path", "rule", "verdict")], "host", "path", "rule", "verdict")
