@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from ticketlake.schema import SOURCE_COLUMNS
 from ticketlake.sources.csv_pages import csv_page_ingest
 from ticketlake.sources.tables import read_feed, read_pages, read_store
 from ticketlake.streaming.alerts import MismatchAlertSink
@@ -88,6 +89,17 @@ def test_alerts_once_per_key_across_batches(spark, data_dir, scratch):
     assert alerts.count() == alerts.select("unique_key").distinct().count()
 
 
+def test_alerts_name_the_first_arrival_in_any_order_of_batches(spark, scratch):
+    # Made-up rows for the test: "a" disagrees in runs 1 and 2, "b" only in run 3.
+    rows = [(run, run, 0, key, status, "2025-06-01") for run, key, status in [(1, "a", "Open"), (2, "a", "Pending"), (3, "b", "Open"), (3, "a", "Closed")]]
+    feed = spark.createDataFrame(rows, "run_no int, page long, pos int, unique_key string, status string, closed_date string")
+    feed = feed.select("*", *[F.lit(None).cast("string").alias(c) for c in SOURCE_COLUMNS if c not in feed.columns])
+    sink = MismatchAlertSink(spark, f"{scratch}/alerts")
+    for i, run in enumerate((2, 3, 1)):
+        sink(feed.where(F.col("run_no") == run), i)
+    assert sorted((r["unique_key"], r["run_no"], r["status"]) for r in sink.alerts().collect()) == [("a", 1, "Open"), ("b", 3, "Open")]
+
+
 def test_page_stream_equals_batch_parse(spark, data_dir, scratch):
     pages = read_pages(spark, f"{data_dir}/sf0.001")
     ids = [r[0] for r in pages.select("page_id").orderBy("page_id").collect()]

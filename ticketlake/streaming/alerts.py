@@ -1,6 +1,7 @@
 """One alert per request key, the first time a fetched row arrives whose status disagrees with its
-closed date. The alert table itself is the de-duplication state: a micro-batch keeps its earliest
-qualifying row per key and appends only keys never alerted before."""
+closed date. The alert table itself is the de-duplication state: a micro-batch appends its earliest
+qualifying row per key unless an earlier one is known. Micro-batches need not come in arrival order, so a later
+one may correct an alert; reading takes the earliest."""
 
 from __future__ import annotations
 
@@ -14,6 +15,12 @@ from ticketlake.streaming.batchlog import BatchLog
 ALERT_COLUMNS = ("unique_key", "run_no", "page", "pos", "status", "closed_date")
 
 
+def earliest_per_key(rows: DataFrame) -> DataFrame:
+    """The row of each request key that arrived first."""
+    first = F.min_by(F.struct(*ALERT_COLUMNS), F.struct("run_no", "page", "pos")).alias("first")
+    return rows.groupBy("unique_key").agg(first).select("first.*")
+
+
 class MismatchAlertSink:
     """``foreachBatch`` sink appending first-time status/closed-date mismatch alerts."""
 
@@ -26,16 +33,15 @@ class MismatchAlertSink:
         if not paths:
             schema = "unique_key string, run_no int, page bigint, pos int, status string, closed_date string"
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(*paths)
+        return earliest_per_key(self.spark.read.parquet(*paths))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if self.log.applied(batch_id):
             return
         rows = conform_feed(batch).where(F.col("unique_key").isNotNull() & is_mismatch("status", "closed_date"))
-        first = rows.groupBy("unique_key").agg(
-            F.min_by(F.struct(*ALERT_COLUMNS), F.struct("run_no", "page", "pos")).alias("_r")
-        ).select(*[F.col("_r")[c].alias(c) for c in ALERT_COLUMNS])
-        new = first.join(self.alerts().select("unique_key"), "unique_key", "left_anti")
+        known = self.alerts().select(F.col("unique_key").alias("known_key"), F.struct("run_no", "page", "pos").alias("known_at"))
+        is_known = (F.col("unique_key") == F.col("known_key")) & (F.col("known_at") <= F.struct("run_no", "page", "pos"))
+        new = earliest_per_key(rows).join(known, is_known, "left_anti")
         path = f"{self.log.folder(batch_id)}/alerts"
         new.write.parquet(path)
         self.log.record(batch_id, {"alerts": path})
