@@ -5,10 +5,13 @@ from __future__ import annotations
 import collections
 import itertools
 import re
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from ticketlake.llm import collocations
+from ticketlake.llm.storage import written
 from tests.llm.odd_rows import SCHEMA, odd_documents
 
 
@@ -61,3 +64,8 @@ def test_scores_of_huge_counts_are_exact(spark):
     counts = [("a", 1, 9 * 10**14), ("b", 1, 8 * 10**14), ("a b", 2, 7 * 10**14 + 1)]
     phrases = spark.createDataFrame([("en", p, n, a) for p, n, a in counts], "lang string, phrase string, length int, a long")
     assert [r["score"] for r in collocations.scored(phrases).collect()] == [1_000_000 * (7 * 10**14 + 1) ** 2 // (72 * 10**28)]
+
+
+def test_large_rows_are_stored_one_by_one(spark):
+    blocks = written(spark.range(5, numPartitions=1), "large-rows", rows_at_once=1)
+    assert [pq.ParquetFile(urlparse(f).path).num_row_groups for f in blocks.inputFiles()] == [5]

@@ -156,7 +156,7 @@ def frequent_phrases(documents: DataFrame, most_words: int = 3, least: int = 10)
     """
     context = documents.sparkSession.sparkContext
     texts = documents.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string").alias("text"))
-    blocks = written(texts.mapInArrow(_blocks, BLOCK), "phrase-blocks", "zstd")
+    blocks = written(texts.mapInArrow(_blocks, BLOCK), "phrase-blocks", "zstd", rows_at_once=1)
     totals = blocks.groupBy("lang").agg(F.sum("total").alias("n"))
     single, seed = _frequent_words(blocks, least)
     relation = blocks.select("items", F.transform("words", lambda word: _word_id(seed, F.col("lang"), word)).alias("ids"))

@@ -8,15 +8,19 @@ from pyspark.sql import functions as F
 from ticketlake.store import workspace
 
 
-def written(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
+def written(df: DataFrame, name: str, compression: str = "snappy", rows_at_once: int | None = None) -> DataFrame:
     """Write ``df`` to a fresh folder under ``spark.checkpoint.dir`` and read it back.
 
     Cuts the lineage with a table that outlives a lost executor and is computed once however often
-    it is read.
+    it is read. ``rows_at_once`` is for rows of several megabytes: tasks write and read so many together. By
+    default these are thousands, whatever their size.
     """
     spark = df.sparkSession
     folder = workspace(spark, name)
-    df.write.option("compression", compression).parquet(folder)
+    writer = df.write.option("compression", compression)
+    if rows_at_once:
+        writer = writer.option("parquet.block.row.count.limit", rows_at_once)
+    writer.parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
 
 
