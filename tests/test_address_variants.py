@@ -53,3 +53,9 @@ def test_stored_addresses(spark, data_dir, dataset):
     fact = read_store(spark, f"{data_dir}/{dataset}")
     rows = [tuple(x) for x in fact.select("incident_zip", "incident_address").collect()]
     assert sorted(tuple(x) for x in address_variants(fact).collect()) == _all_pairs(rows)
+
+
+def test_no_side_of_the_search_is_broadcast(spark, capsys):
+    fact = spark.createDataFrame([("10001", "12 ELM STREET")], "incident_zip string, incident_address string")
+    address_variants(fact).explain()
+    assert "BroadcastExchange" not in capsys.readouterr().out

@@ -54,7 +54,8 @@ def address_variants(fact: DataFrame) -> DataFrame:
     side = F.struct(F.col("incident_address").alias("address"), "requests", "text")
     filed = texts.select("incident_zip", "digits", side.alias("a"), F.explode(own).alias("key"))
     asked = texts.select("incident_zip", "digits", side.alias("b"), F.explode(_pieces_of_shorter("text")).alias("key"))
-    met = filed.join(asked, ["incident_zip", "digits", "key"])
+    # Both sides are many times as large as the table they come from, so neither is one to broadcast.
+    met = filed.hint("merge").join(asked, ["incident_zip", "digits", "key"])
     # Equally long texts meet from both sides.
     once = (F.length("a.text") < F.length("b.text")) | (F.col("a.address") < F.col("b.address"))
     near = met.where(once).withColumn("edits", F.levenshtein("a.text", "b.text", MAX_EDITS)).where(F.col("edits") >= 0)
