@@ -147,3 +147,12 @@ def test_feed_stream_reads_a_partitioned_table(spark, data_dir, scratch):
     seen = []
     run_to_end(feed_stream(spark, scratch, "request_feed.parquet"), lambda batch, _: seen.extend(batch.select("run_no", "page", "pos").collect()), f"{scratch}/ckpt")
     assert sorted(map(tuple, seen)) == sorted(map(tuple, feed.select("run_no", "page", "pos").collect()))
+
+
+def test_small_files_share_a_micro_batch(spark, data_dir, scratch):
+    feed = read_feed(spark, f"{data_dir}/sf0.001")
+    feed.repartition(6).write.parquet(f"{scratch}/request_feed.parquet")
+    for name, stream in {"feed": feed_stream(spark, scratch, "request_feed.parquet")}.items():
+        sizes = []
+        run_to_end(stream, lambda batch, _: sizes.append(batch.count()), f"{scratch}/{name}-ckpt")
+        assert len(sizes) == 1 and sizes[0] > 0
