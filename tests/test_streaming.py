@@ -10,6 +10,7 @@ from ticketlake.schema import SOURCE_COLUMNS
 from ticketlake.sources.csv_pages import csv_page_ingest
 from ticketlake.sources.tables import read_feed, read_pages, read_store
 from ticketlake.streaming.alerts import MismatchAlertSink
+from ticketlake.streaming.jobs import page_stream
 from ticketlake.streaming.pages import PageIngestSink
 from ticketlake.streaming.upserts import FactStreamSink, feed_stream, run_to_end
 from tests.compare import assert_same_rows, normalise
@@ -152,7 +153,8 @@ def test_feed_stream_reads_a_partitioned_table(spark, data_dir, scratch):
 def test_small_files_share_a_micro_batch(spark, data_dir, scratch):
     feed = read_feed(spark, f"{data_dir}/sf0.001")
     feed.repartition(6).write.parquet(f"{scratch}/request_feed.parquet")
-    for name, stream in {"feed": feed_stream(spark, scratch, "request_feed.parquet")}.items():
+    read_pages(spark, f"{data_dir}/sf0.001").repartition("page_id").write.partitionBy("page_id").parquet(f"{scratch}/pages")
+    for name, stream in {"feed": feed_stream(spark, scratch, "request_feed.parquet"), "pages": page_stream(spark, f"{scratch}/pages")}.items():
         sizes = []
         run_to_end(stream, lambda batch, _: sizes.append(batch.count()), f"{scratch}/{name}-ckpt")
         assert len(sizes) == 1 and sizes[0] > 0
