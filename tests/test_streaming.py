@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from ticketlake.schema import SOURCE_COLUMNS
+from ticketlake.schema import FACT_COLUMNS, NUMERIC_COLUMNS, SOURCE_COLUMNS
 from ticketlake.sources.csv_pages import csv_page_ingest
 from ticketlake.sources.tables import read_feed, read_pages, read_store
 from ticketlake.streaming.alerts import MismatchAlertSink
@@ -158,3 +158,21 @@ def test_small_files_share_a_micro_batch(spark, data_dir, scratch):
         sizes = []
         run_to_end(stream, lambda batch, _: sizes.append(batch.count()), f"{scratch}/{name}-ckpt")
         assert len(sizes) == 1 and sizes[0] > 0
+
+
+def _moved_request(spark, scratch):
+    """A sink after one feed row, the very first position of run 0, moved a stored request; all rows are made up."""
+    columns = ", ".join(f"{c} {'double' if c in NUMERIC_COLUMNS else 'string'}" for c in FACT_COLUMNS)
+    row = lambda **values: tuple(values.get(c) for c in SOURCE_COLUMNS)
+    old = dict(unique_key="a", agency="X", status="Open", created_date="2025-05-02", borough="BRONX", city="OLD")
+    new = dict(old, status="Closed", created_date="2025-06-03", borough="QUEENS", city="NEW")
+    base = spark.createDataFrame([tuple(old.get(c) for c in FACT_COLUMNS)] * 2, columns)
+    feed = spark.createDataFrame([(0, 0, 0, *row(**new))], ", ".join(["run_no int, page long, pos int", *[f"{c} string" for c in SOURCE_COLUMNS]]))
+    sink = FactStreamSink(spark, f"{scratch}/sink", base, locations=True)
+    sink.initialise()
+    sink(feed, 0)
+    return sink
+
+
+def test_a_fetched_row_replaces_stored_ones_from_any_run(spark, scratch):
+    assert [(r["unique_key"], r["city"]) for r in _moved_request(spark, scratch).fact().collect()] == [("a", "NEW")]
