@@ -176,3 +176,7 @@ def _moved_request(spark, scratch):
 
 def test_a_fetched_row_replaces_stored_ones_from_any_run(spark, scratch):
     assert [(r["unique_key"], r["city"]) for r in _moved_request(spark, scratch).fact().collect()] == [("a", "NEW")]
+
+
+def test_a_moved_request_leaves_its_old_location(spark, scratch):
+    assert [(r["city"], r["n"]) for r in _moved_request(spark, scratch).location_counts().collect()] == [("NEW", 1)]
