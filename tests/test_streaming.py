@@ -180,3 +180,7 @@ def test_a_fetched_row_replaces_stored_ones_from_any_run(spark, scratch):
 
 def test_a_moved_request_leaves_its_old_location(spark, scratch):
     assert [(r["city"], r["n"]) for r in _moved_request(spark, scratch).location_counts().collect()] == [("NEW", 1)]
+
+
+def test_a_closed_request_leaves_its_old_status(spark, scratch):
+    assert [tuple(r) for r in _moved_request(spark, scratch).table("status_counts").collect()] == [("X", "Closed", 1)]
