@@ -184,3 +184,7 @@ def test_a_moved_request_leaves_its_old_location(spark, scratch):
 
 def test_a_closed_request_leaves_its_old_status(spark, scratch):
     assert [tuple(r) for r in _moved_request(spark, scratch).table("status_counts").collect()] == [("X", "Closed", 1)]
+
+
+def test_a_replaced_request_counts_only_in_its_new_month(spark, scratch):
+    assert [tuple(r) for r in _moved_request(spark, scratch).table("monthly_counts").collect()] == [("2025-06", "QUEENS", 1)]
