@@ -97,6 +97,18 @@ def test_near_duplicates_match_all_pairs(documents, rows, nothing):
     assert near_duplicates.near_duplicate_groups(nothing).count() == 0
 
 
+def test_texts_that_share_many_entries_are_compared_about_once(spark):
+    """Made-up index: texts that share a third of 600 entries each are still compared at one or two."""
+    rng = np.random.default_rng(3)
+    entries = {doc: set(rng.choice(600, 300, replace=False).tolist()) for doc in range(20)} | {20: {700}, 21: {700, 701}, 22: {701}}
+    members = spark.createDataFrame([(e, doc, doc % 7) for doc, of in entries.items() for e in of], "entry long, doc_id long, component long")
+    light = spark.createDataFrame([(doc, 1000, [0] * 8, []) for doc in entries], "doc_id long, n_shingles long, sketch array<long>, wide array<long>")
+    pairs = [tuple(r) for r in near_duplicates._meetings(members, light, 80).collect()]
+    expected = {(u, v) for u in entries for v in entries if u < v and u % 7 != v % 7 and entries[u] & entries[v]}
+    assert set(pairs) == expected
+    assert len(pairs) < 4 * len(expected)
+
+
 @pytest.mark.parametrize("percent", [40, 70, 85])
 def test_similar_sets_of_any_sizes_meet_in_the_index(percent):
     r = np.random.default_rng(3)

@@ -84,9 +84,12 @@ def index_entries(shingles: np.ndarray, offsets: np.ndarray, percent: int) -> tu
 
 # 64-bit words of the sketches that rule out most false candidates: two sets differ in at least as many
 # shingles as their sketches differ in bits. A sketch can't tell sets apart that are too large for it, so
-# those with more than WORD_SHINGLES for each word of it also have a wide one, which grows with the set.
+# those with more than half of WORD_SHINGLES for each word of it also have a wide one, which grows with the set.
 SKETCH_WORDS = 8
 WORD_SHINGLES = 120
+# So many of a document's earlier index entries come along with each one. Large texts that are nearly similar
+# enough share hundreds of entries; they are compared only where they share none of those just before.
+EARLIER_ENTRIES = 8
 # The filter for documents to compare in full never grows beyond this many 64-bit words (8 MB).
 MOST_FILTER_WORDS = 1 << 20
 PROFILE = "doc_id long, n_shingles long, set_a long, set_b long, sketch array<long>, wide array<long>"
@@ -101,6 +104,14 @@ def _sketches(shingles: np.ndarray, offsets: np.ndarray, width: int) -> np.ndarr
     return np.packbits(flags, bitorder="little").view("<i8")
 
 
+def _wide_sketch(shingles: np.ndarray) -> np.ndarray | list:
+    """The wide sketch of one set, twice as wide as the common one at least; empty for a small set."""
+    size = len(shingles)
+    if 2 * size <= WORD_SHINGLES * SKETCH_WORDS:
+        return []
+    return _sketches(shingles, np.array([0, size]), max(2 * SKETCH_WORDS, 1 << int((size - 1) // WORD_SHINGLES).bit_length()))
+
+
 def _profile(width: int):
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in words.small_batches(batches, "text"):
@@ -108,10 +119,7 @@ def _profile(width: int):
             total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(shingles)])
             other = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words.mixed(shingles))])
             sizes = np.diff(offsets)
-            wide = [
-                _sketches(shingles[start : start + size], np.array([0, size]), 1 << int((size - 1) // WORD_SHINGLES).bit_length()) if size > WORD_SHINGLES * SKETCH_WORDS else []
-                for start, size in zip(offsets.tolist(), sizes.tolist(), strict=False)
-            ]
+            wide = [_wide_sketch(shingles[start : start + size]) for start, size in zip(offsets.tolist(), sizes.tolist(), strict=False)]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch["doc_id"],
@@ -189,6 +197,20 @@ def _verified(pairs: DataFrame, documents: DataFrame, width: int, percent: int)
     return both.filter(100 * common >= percent * (F.size("a") + F.size("b") - common)).select("u", "v")
 
 
+def _meetings(members: DataFrame, light: DataFrame, percent: int) -> DataFrame:
+    """Pairs u < v of different components that share an entry and may link; most of them come once.
+
+    ``members`` has a row for each document of an entry: entry, doc_id and component. At the first entry that two
+    documents share, neither has an earlier one in common with the other, so each pair comes at least once.
+    """
+    before = Window.partitionBy("doc_id").orderBy("entry").rowsBetween(-EARLIER_ENTRIES, -1)
+    members = written(members.withColumn("before", F.collect_list("entry").over(before)).join(light, "doc_id"), "similar-open")
+    apart = (F.col("a.entry") == F.col("b.entry")) & (F.col("a.doc_id") < F.col("b.doc_id")) & (F.col("a.component") != F.col("b.component"))
+    first = ~F.arrays_overlap("a.before", "b.before")
+    met = members.alias("a").join(members.alias("b"), apart & _may_link(percent) & first)
+    return met.select(F.col("a.doc_id").alias("u"), F.col("b.doc_id").alias("v"))
+
+
 def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: doc_id, n_shingles and component_id.
 
@@ -200,7 +222,8 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
 
     Equal sets are settled first. Then every bucket of the index compares its members with the
     smallest one, which joins true groups quickly, and only members still in different groups are
-    compared with each other. So large groups of copies don't multiply into pairs, and no link is lost.
+    compared with each other, at the first entry they share and few others. So large groups of copies don't
+    multiply into pairs, and no link is lost.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     profiles = written(texts.mapInArrow(_profile(width), PROFILE), "similar-profiles")
@@ -231,9 +254,7 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
 
     member = met.join(groups, F.col("doc_id") == F.col("id"), "left").select("entry", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     divided = member.groupBy("entry").agg(F.min("component").alias("c"), F.max("component").alias("d")).filter("c < d").select("entry")
-    open_ = written(member.join(divided, "entry", "left_semi").join(light, "doc_id"), "similar-open")
-    apart = (F.col("a.entry") == F.col("b.entry")) & (F.col("a.doc_id") < F.col("b.doc_id")) & (F.col("a.component") != F.col("b.component"))
-    rest = open_.alias("a").join(open_.alias("b"), apart & _may_link(percent)).select(F.col("a.doc_id").alias("u"), F.col("b.doc_id").alias("v")).distinct()
+    rest = _meetings(member.join(divided, "entry", "left_semi"), light, percent).distinct()
     links = links.unionByName(_verified(rest, texts, width, percent))
     links = links.unionByName(copies.select(F.col("first").alias("u"), F.col("doc_id").alias("v")))
 
