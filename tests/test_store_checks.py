@@ -14,7 +14,7 @@ from ticketlake.operators.upsert import upsert_by_key
 from ticketlake.plans.feed import first_load_window, mark_filter
 from ticketlake.plans.loads import load_landed_pages_job, replay_feed_runs_job
 from ticketlake.plans.lookups import LOCATION_COLUMNS, high_water_marks, location_dimension
-from ticketlake.plans.normalize import COMPLAINT_COLUMNS, normalize_requests_job
+from ticketlake.plans.normalize import COMPLAINT_COLUMNS, normalize_requests_job, read_normalized, write_normalized
 from ticketlake.plans.reconcile import delivered_requests, reconcile_store
 from ticketlake.schema import FACT_COLUMNS, FACT_SCHEMA, SOURCE_COLUMNS
 from ticketlake.sources.csv_pages import csv_page_ingest
@@ -34,6 +34,17 @@ def test_normalized_requests_lose_nothing(spark, data_dir, dataset):
         assert len(pairs) == len({i for i, _ in pairs}) == len({v for _, v in pairs})
 
 
+def test_complaint_texts_join_after_locations(spark, scratch, capsys):
+    """The join with the long lookup moves the requests, so they get their complaint texts only after it."""
+    made_up = dict.fromkeys(FACT_COLUMNS) | {"unique_key": "1", "complaint_type": "Noise", "city": "Queens"}
+    write_normalized(spark.createDataFrame([tuple(made_up.values())], FACT_SCHEMA), f"{scratch}/tables")
+    rows = read_normalized(spark, f"{scratch}/tables")
+    rows.explain()
+    last_join = next(line for line in capsys.readouterr().out.splitlines() if "Join" in line)
+    assert "complaint_id" in last_join
+    assert [(r["unique_key"], r["complaint_type"], r["city"]) for r in rows.collect()] == [("1", "Noise", "Queens")]
+
+
 def _problems(stored, delivered):
     """Brute force over collected rows."""
     by_key: dict = {}

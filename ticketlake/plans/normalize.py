@@ -39,9 +39,12 @@ def write_normalized(fact: DataFrame, folder: str) -> None:
 
 
 def read_normalized(spark: SparkSession, folder: str) -> DataFrame:
-    """The full requests, with both ids, from the tables that ``write_normalized`` wrote."""
+    """The full requests, with both ids, from the tables that ``write_normalized`` wrote.
+
+    The long lookup of locations comes first: its join moves the requests, still without their complaint texts.
+    """
     rows = spark.read.parquet(f"{folder}/requests")
-    for id_name in LOOKUPS:
+    for id_name in reversed(LOOKUPS):
         rows = rows.join(checked_broadcast(spark.read.parquet(f"{folder}/{id_name}")), id_name)
     return rows.select(*FACT_COLUMNS, *LOOKUPS)
 
