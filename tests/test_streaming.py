@@ -81,6 +81,14 @@ def test_replayed_batch_is_skipped(spark, data_dir, scratch):
     assert sum(r[2] for r in before) == sink.fact().count()
 
 
+def test_first_batch_records_the_starting_counts(spark, data_dir, scratch):
+    root = f"{data_dir}/sf0.001"
+    sink = FactStreamSink(spark, f"{scratch}/sink", read_store(spark, root))
+    sink(read_feed(spark, root), 0)
+    assert [r["batch_id"] for r in sink.log.records()] == [-1, 0]
+    assert sum(r["n"] for r in sink.table("status_counts").collect()) == sink.fact().count()
+
+
 def test_alerts_once_per_key_across_batches(spark, data_dir, scratch):
     feed = read_feed(spark, f"{data_dir}/odd")
     sink = MismatchAlertSink(spark, f"{scratch}/alerts")
