@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from ticketlake.schema import FACT_COLUMNS, NUMERIC_COLUMNS, SOURCE_COLUMNS
+from ticketlake.schema import FACT_COLUMNS, FACT_SCHEMA, NUMERIC_COLUMNS, SOURCE_COLUMNS
 from ticketlake.sources.csv_pages import csv_page_ingest
 from ticketlake.sources.tables import read_feed, read_pages, read_store
 from ticketlake.streaming.alerts import MismatchAlertSink
@@ -89,6 +89,20 @@ def test_first_batch_records_the_starting_counts(spark, data_dir, scratch):
     assert sum(r["n"] for r in sink.table("status_counts").collect()) == sink.fact().count()
 
 
+def test_changes_of_repeated_keys(spark, scratch):
+    # Made-up rows for the test: "two" is stored twice, and run 1 arrives after run 2.
+    base = spark.createDataFrame([{"unique_key": k, "status": "Stored"} for k in ("two", "two", "one", None)], FACT_SCHEMA)
+    rows = [(2, 5, 0, "two", "New"), (2, 6, 0, None, "New"), (1, 1, 0, "two", "Late"), (1, 2, 0, "one", "Late"), (1, 3, 0, "one", "Repeated")]
+    feed = spark.createDataFrame(rows, "run_no int, page long, pos int, unique_key string, status string")
+    feed = feed.select("*", *[F.lit(None).cast("string").alias(c) for c in SOURCE_COLUMNS if c not in feed.columns])
+    sink = FactStreamSink(spark, f"{scratch}/sink", base)
+    counts = []
+    for i, run in enumerate((2, 1)):
+        sink(feed.where(F.col("run_no") == run), i)
+        counts.append({r["status"]: r["n"] for r in sink.table("status_counts").collect()})
+    assert counts == [{"Stored": 2, "New": 2}, {"Stored": 1, "New": 2, "Late": 1}]
+
+
 def test_alerts_once_per_key_across_batches(spark, data_dir, scratch):
     feed = read_feed(spark, f"{data_dir}/odd")
     sink = MismatchAlertSink(spark, f"{scratch}/alerts")
