@@ -9,7 +9,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from ticketlake.operators.nearest import _first_level, _within_reach, nearest_points
 from ticketlake.plans.borough_locations import borough_from_location
 from ticketlake.sources.tables import read_store
 
@@ -70,3 +72,14 @@ def test_few_known_boroughs(spark):
 @pytest.mark.parametrize("dataset", ["odd", "sf0.001", "sf0.01"])
 def test_stored_requests(spark, data_dir, dataset):
     _check(read_store(spark, f"{data_dir}/{dataset}"))
+
+
+def test_the_search_begins_with_small_cells(spark):
+    # Made-up places for the test: one at every tenth coordinate, so cells of 32 x 32 hold about ten and those of 16 x 16 about three.
+    points = spark.range(64 * 64).selectExpr("id % 64 * 10 as x", "id div 64 * 10 as y")
+    assert _first_level(points, 10) == 5
+    near = points.withColumns({"elsewhere": F.lit(True), "known": F.lit(100).cast("long")})
+    cells = _within_reach(near, 5)
+    assert near.count() < cells.count() < 3 * near.count()
+    found = nearest_points(points.withColumn("elsewhere", F.lit(True)), points)
+    assert found.agg(F.count("*"), F.min("square_distance"), F.max("square_distance")).first() == (4 * 64 * 63, 100, 100)

@@ -42,7 +42,7 @@ def borough_from_location(fact: DataFrame) -> tuple[DataFrame, DataFrame]:
     places = known.groupBy("x", "y").agg(F.sum("n").alias("n"), F.collect_list(F.struct("n", "borough")).alias("counts"))
     alone = places.where(F.col("n") == 1).select("x", "y", F.lit(True).alias("elsewhere"))
     queries = unknown.select("x", "y", F.lit(False).alias("elsewhere")).distinct().unionByName(alone)
-    near = nearest_points(queries, places.select("x", "y"))
+    near = nearest_points(queries, known.select("x", "y"))
     at_near = known.select(F.col("x").alias("near_x"), F.col("y").alias("near_y"), F.col("borough").alias("nearest_borough"), "n")
     votes = near.join(at_near, ["near_x", "near_y"]).groupBy("x", "y", "elsewhere", "square_distance", "nearest_borough").agg(F.sum("n").alias("n"))
     winner = F.min_by("nearest_borough", F.struct(-F.col("n"), F.col("nearest_borough"))).alias("nearest_borough")
